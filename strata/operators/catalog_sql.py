@@ -79,3 +79,37 @@ WITH m AS (SELECT doc_id, greatest(0, max(layer_id)) AS m, count(*) FILTER (WHER
 SELECT l.doc_id, l.layer_idx,
        (m.m + row_number() OVER (PARTITION BY l.doc_id ORDER BY l.layer_idx))::INT AS new_layer_id, m.assigned
 FROM doc_layers l JOIN m USING (doc_id) WHERE l.layer_id = -1"""
+
+# Asset references split into document name and inner path.
+_REFS = """,
+u AS (SELECT ref_id, uri, lower(uri) AS lu FROM asset_refs),
+s AS (SELECT *, CASE WHEN starts_with(lu, 'psd://') THEN lu[7:] END AS rest FROM u),
+p AS (SELECT *, CASE WHEN strpos(rest, '/') > 0 THEN rest[:strpos(rest, '/') - 1] END AS doc_name,
+             CASE WHEN strpos(rest, '/') > 0 THEN rest[strpos(rest, '/') + 1:] END AS inner_path FROM s),
+m AS (SELECT p.*, d.doc_id FROM p JOIN image_docs d USING (doc_name)),
+by_id AS (SELECT m.ref_id, m.uri, m.doc_id, l.layer_id, min(l.layer_idx) AS layer_idx
+          FROM m JOIN doc_layers l ON l.doc_id = m.doc_id AND l.layer_type = 0
+           AND starts_with(m.inner_path, 'id/') AND regexp_matches(m.inner_path[4:], '^[0-9]+\\.bmp$')
+           AND TRY_CAST(regexp_extract(m.inner_path[4:], '^([0-9]+)\\.bmp$', 1) AS INTEGER) = l.layer_id
+          GROUP BY ALL),
+pp AS (SELECT m.*, regexp_extract(inner_path, '^(.*/)?([^/]*)$', 1) AS dir,
+              regexp_extract(inner_path, '^(.*/)?([^/]*)$', 2) AS file
+       FROM m WHERE NOT starts_with(inner_path, 'id/')),
+by_path AS (SELECT pp.ref_id, pp.uri, pp.doc_id, c.dir, c.leaf, c.layer_idx
+            FROM pp JOIN cat c ON c.doc_id = pp.doc_id AND c.dir = pp.dir
+             AND regexp_matches(pp.file, '^[^.]*\\.bmp$') AND c.leaf = regexp_extract(pp.file, '^([^.]*)\\.bmp$', 1)),
+live AS (SELECT ref_id, uri, doc_id, layer_idx FROM by_path UNION ALL SELECT ref_id, uri, doc_id, layer_idx FROM by_id)
+"""
+
+RESOLVE_PATHS_SQL = _TREE + _REFS + "SELECT ref_id, doc_id, dir, leaf, layer_idx FROM by_path"
+
+RESOLVE_IDS_SQL = _TREE + _REFS + "SELECT ref_id, doc_id, layer_id, layer_idx FROM by_id"
+
+CHECK_REFERENCES_SQL = _TREE + _REFS + """
+SELECT ref_id, uri, 'live' AS status, doc_id, layer_idx FROM live
+UNION ALL
+SELECT ref_id, uri, 'dangling', NULL::BIGINT, NULL::INT FROM asset_refs WHERE ref_id NOT IN (SELECT ref_id FROM live)"""
+
+UNUSED_ASSETS_SQL = _TREE + _REFS + """
+SELECT doc_id, dir, leaf, layer_idx FROM cat c
+WHERE NOT EXISTS (SELECT 1 FROM live WHERE live.doc_id = c.doc_id AND live.layer_idx = c.layer_idx)"""
