@@ -65,10 +65,8 @@ def utf16_slice(text: Column, offset: Column, length: Column) -> Column:
     start = F.when((start < end) & (unit_hi(start) >= 0xDC) & (unit_hi(start) <= 0xDF), start + 1) \
         .otherwise(start)
     # a high surrogate (D800-DBFF) as the last unit lost its partner
-    end = F.when((end > start) & (unit_hi(end - 1) >= 0xD8) & (unit_hi(end - 1) <= 0xDB)
-                 & (end < total), end - 1).when(
-        (end > start) & (unit_hi(end - 1) >= 0xD8) & (unit_hi(end - 1) <= 0xDB), end - 1
-    ).otherwise(end)
+    end = F.when((end > start) & (unit_hi(end - 1) >= 0xD8) & (unit_hi(end - 1) <= 0xDB), end - 1) \
+        .otherwise(end)
     nbytes = F.greatest((end - start) * 2, F.lit(0))
     return F.when(start >= total, F.lit("")).otherwise(
         F.decode(F.substring(raw, (start * 2 + 1).cast("int"), nbytes.cast("int")), "UTF-16BE"))

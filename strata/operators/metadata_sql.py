@@ -121,3 +121,11 @@ v AS (SELECT doc_id, layer_idx, ('0x' || substr(hex(data), 1, 4))::INT AS label
 SELECT doc_id, layer_idx, label,
        coalesce(['none','red','orange','yellow','green','blue','violet','gray','seafoam','indigo','magenta',
                  'fuschia'][label + 1], 'unknown') AS label_name FROM v"""
+
+COMP_LAYER_STATES_SQL = """
+WITH st AS (SELECT doc_id, layer_idx, unnest(comp_states) AS s FROM doc_layers)
+SELECT c.doc_id, c.comp_seq, c.comp_id, c.name, c.comment, c.record_visibility, c.record_position,
+       c.record_appearance, coalesce(c.comp_id = d.last_applied_comp_id, false) AS last_applied,
+       st.layer_idx, st.s.offset_x AS offset_x, st.s.offset_y AS offset_y, st.s.enable AS enable
+FROM layer_comps c LEFT JOIN image_docs d USING (doc_id)
+LEFT JOIN st ON st.doc_id = c.doc_id AND st.s.comp_id = c.comp_id"""
