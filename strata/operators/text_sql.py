@@ -38,3 +38,48 @@ a AS (SELECT font, count(*) AS text_layers, count(DISTINCT doc_id) AS documents
 r AS (SELECT font, count(*) AS runs FROM (SELECT unnest(runs).font AS font FROM t) WHERE font IS NOT NULL GROUP BY font)
 SELECT font, coalesce(text_layers, 0) AS text_layers, coalesce(documents, 0) AS documents, coalesce(runs, 0) AS runs
 FROM a FULL JOIN r USING (font)"""
+
+_TE = """
+WITH e AS (SELECT DISTINCT ON (edit_id) * FROM layer_edits),
+tl AS (SELECT l.doc_id, l.layer_idx, l.layer_key, l.top, l."left", l.bottom, l."right", l.mask, x.runs, x.paragraphs, x.transform
+       FROM doc_layers l JOIN layer_texts x USING (doc_id, layer_key) WHERE l.layer_type = 5)
+"""
+
+REPLACE_TEXT_SQL = _TE + """,
+w AS (SELECT doc_id, layer_idx, max(edit_seq) AS edit_seq, arg_max(text, (edit_seq, edit_id)) AS t
+      FROM e WHERE action = 'set_text' AND text IS NOT NULL GROUP BY ALL),
+b AS (SELECT w.*, tl.layer_key IS NOT NULL AS ok, CASE WHEN ends_with(t, chr(13)) THEN t ELSE t || chr(13) END AS body, tl.runs
+      FROM w LEFT JOIN tl USING (doc_id, layer_idx))
+SELECT doc_id, layer_idx, edit_seq, ok, CASE WHEN ok THEN body END AS text, CASE WHEN ok THEN 1 END AS run_count,
+       CASE WHEN ok THEN """ + _U16.format(s="body") + """ END::INT AS run_length, CASE WHEN ok THEN runs[1].font END AS font FROM b"""
+
+TRANSLATE_TEXT_SQL = _TE + """,
+w AS (SELECT doc_id, layer_idx, max(edit_seq) AS edit_seq, coalesce(arg_max(dx, (edit_seq, edit_id)), 0) AS dx,
+             coalesce(arg_max(dy, (edit_seq, edit_id)), 0) AS dy FROM e WHERE action = 'move_text' GROUP BY ALL),
+b AS (SELECT w.*, tl.*, tl.layer_key IS NOT NULL AS ok,
+             (sign(dx) * floor(abs(dx) + 0.5))::INT AS rx, (sign(dy) * floor(abs(dy) + 0.5))::INT AS ry
+      FROM w LEFT JOIN tl USING (doc_id, layer_idx))
+SELECT doc_id, layer_idx, edit_seq, ok, CASE WHEN ok THEN transform[5] + dx END AS tx, CASE WHEN ok THEN transform[6] + dy END AS ty,
+       CASE WHEN ok THEN top + ry END AS top, CASE WHEN ok THEN "left" + rx END AS "left",
+       CASE WHEN ok THEN bottom + ry END AS bottom, CASE WHEN ok THEN "right" + rx END AS "right",
+       CASE WHEN ok THEN mask.top + ry END AS mask_top, CASE WHEN ok THEN mask."left" + rx END AS mask_left,
+       CASE WHEN ok THEN mask.bottom + ry END AS mask_bottom, CASE WHEN ok THEN mask."right" + rx END AS mask_right FROM b"""
+
+JUSTIFY_PARAGRAPHS_SQL = _TE + """,
+j AS (SELECT e.doc_id, e.layer_idx, e.edit_seq, e.edit_id, coalesce(e.para_index, -1) AS pi, e.justification,
+             tl.layer_key IS NOT NULL AS is_text, tl.paragraphs,
+             coalesce(tl.layer_key IS NOT NULL AND coalesce(e.para_index, -1) < len(tl.paragraphs), false) AS acc
+      FROM e LEFT JOIN tl USING (doc_id, layer_idx) WHERE e.action = 'set_justification'),
+lay AS (SELECT doc_id, layer_idx, bool_or(is_text) AS is_text, any_value(paragraphs) AS paragraphs,
+               count(*) FILTER (WHERE NOT acc) AS rejected FROM j GROUP BY ALL),
+p AS (SELECT doc_id, layer_idx, unnest(paragraphs).justification AS old, generate_subscripts(paragraphs, 1) - 1 AS i
+      FROM lay WHERE is_text),
+f AS (SELECT p.doc_id, p.layer_idx, p.i,
+             coalesce((SELECT arg_max(j.justification, (j.edit_seq, j.edit_id)) FROM j
+                       WHERE j.doc_id = p.doc_id AND j.layer_idx = p.layer_idx AND j.acc AND (j.pi = p.i OR j.pi < 0)
+                       HAVING count(*) > 0), p.old) AS v
+      FROM p),
+arr AS (SELECT doc_id, layer_idx, list(v ORDER BY i) AS js FROM f GROUP BY ALL)
+SELECT lay.doc_id, lay.layer_idx,
+       CASE WHEN lay.is_text THEN coalesce(arr.js, []::INT[]) END AS justifications, lay.rejected
+FROM lay LEFT JOIN arr USING (doc_id, layer_idx)"""
