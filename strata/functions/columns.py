@@ -43,6 +43,12 @@ def be_uint(data: Column, offset: int, nbytes: int) -> Column:
                   F.conv(F.hex(part), 16, 10).cast("long"))
 
 
+def be_int32(data: Column, offset: int) -> Column:
+    """Big-endian signed 32-bit integer at 0-based ``offset``."""
+    u = be_uint(data, offset, 4)
+    return F.when(u >= 1 << 31, u - (1 << 32)).otherwise(u).cast("int")
+
+
 def utf16_units(text: Column) -> Column:
     """Length in UTF-16 code units (a character above U+FFFF counts 2)."""
     return (F.octet_length(F.encode(text, "UTF-16BE")) / 2).cast("int")
