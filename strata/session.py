@@ -56,3 +56,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(value)
     return value
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, whatever the driver's
+    working folder: zip it on the driver and hand it to Spark, which copies
+    it to every executor.  Done once per SparkContext."""
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_strata_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = tempfile.mkdtemp(prefix="strata-pkg-")
+    archive = shutil.make_archive(os.path.join(base, "strata"), "zip", os.path.dirname(pkg), "strata")
+    sc.addPyFile(archive)
+    sc._strata_shipped = True
