@@ -233,17 +233,19 @@ def move_siblings(edits: DataFrame, layers: DataFrame,
 
     Returns per edit (edit_id, doc_id, layer_idx, ok, new_idx), and the moved
     layers (doc_id, layer_key, old_idx, new_idx)."""
-    e = first_per_doc(edits_of(edits, "move_sibling")).join(layer_counts(layers), "doc_id", "left")
-    spans = hierarchy.group_spans(layers, block_size)
-    parents = hierarchy.layer_hierarchy(layers, block_size).select("doc_id", "layer_idx", "parent_index")
-    info = (layers.select("doc_id", "layer_idx", "layer_type")
-            .join(spans, ["doc_id", "layer_idx"]).join(parents, ["doc_id", "layer_idx"]))
+    from strata.session import checkpoint_dir
+    checkpoint_dir(layers.sparkSession)
+    # the edits (one row per edit) and the hierarchy of the documents they
+    # touch are each used several times below, so both are materialised once
+    e = first_per_doc(edits_of(edits, "move_sibling")).join(layer_counts(layers), "doc_id", "left").checkpoint()
+    info = hierarchy.tree_info(layers.join(e.select("doc_id").distinct(), "doc_id", "left_semi"),
+                               block_size).checkpoint()
     me = info.select("doc_id", "layer_idx", F.col("layer_type").alias("_type"),
                      F.col("start").alias("_start"), F.col("parent_index").alias("_parent"))
     above = info.select("doc_id", (F.col("layer_idx") - 1).alias("layer_idx"),
                         F.col("layer_type").alias("_up_type"), F.col("layer_idx").alias("_up_idx"))
     # the sibling above starting at i + 1 ends at the folder whose span starts there
-    up_top = spans.filter(F.col("count") > 1).select(
+    up_top = info.filter(F.col("start") < F.col("layer_idx")).select(
         "doc_id", (F.col("start") - 1).alias("layer_idx"), F.col("layer_idx").alias("_up_folder"))
     e = e.join(me, ["doc_id", "layer_idx"], "left").join(above, ["doc_id", "layer_idx"], "left") \
         .join(up_top, ["doc_id", "layer_idx"], "left")
@@ -478,3 +480,63 @@ def copy_layers_job(spark: SparkSession, root: str) -> DataFrame:
 def add_layers_job(spark: SparkSession, root: str) -> DataFrame:
     return add_layers(read_edits(spark, root), read_table(spark, root, DOCS),
                       read_table(spark, root, LAYERS))[0]
+
+
+# Sequential replay -------------------------------------------------------------
+
+MOVE_ACTIONS = ("move", "move_range", "move_sibling")
+
+
+def replay_move_edits(edits: DataFrame, layers: DataFrame,
+                      block_size: int = DEFAULT_BLOCK_SIZE) -> tuple[DataFrame, DataFrame]:
+    """Replay each document's move edits in edit_seq order (ties: edit_id),
+    each on the order left by the previous one.
+
+    Step s of every document runs in one distributed round (hierarchy for
+    sibling moves included), so the number of rounds is the largest number
+    of move edits of one document.  Each round's layers and outcomes are
+    checkpointed to the shared checkpoint folder, which keeps plans small and
+    lets a lost executor recompute one round only.
+    Returns (doc_id, layer_key, old_idx, new_idx, applied) for documents with
+    move edits, and outcomes (edit_id, doc_id, edit_seq, step, ok).
+    """
+    from pyspark.sql import Window
+
+    from strata.session import checkpoint_dir
+    checkpoint_dir(edits.sparkSession)
+    e = edits_of(edits, *MOVE_ACTIONS)
+    w = Window.partitionBy("doc_id").orderBy("edit_seq", "edit_id")
+    e = e.withColumn("step", F.row_number().over(w)).checkpoint()
+    steps = e.agg(F.max("step")).first()[0] or 0
+    docs = e.select("doc_id").distinct()
+    cur = layers.join(docs, "doc_id", "left_semi").withColumn("old_idx", F.col("layer_idx")).checkpoint()
+    outcomes = []
+    for s in range(1, steps + 1):
+        es = e.filter(F.col("step") == s)
+        moved_parts, ok_parts = [], []
+        for action, fn in (("move", move_layers), ("move_range", move_layer_ranges)):
+            moved, out = fn(es.filter(F.col("action") == action), cur)
+            moved_parts.append(moved.select("doc_id", "layer_key", "new_idx"))
+            ok_parts.append(out.select("edit_id", "ok"))
+        res, moved = move_siblings(es.filter(F.col("action") == "move_sibling"), cur, block_size)
+        moved_parts.append(moved.select("doc_id", "layer_key", "new_idx"))
+        ok_parts.append(res.select("edit_id", "ok"))
+        moved_all = moved_parts[0].unionByName(moved_parts[1]).unionByName(moved_parts[2])
+        step_ok = ok_parts[0].unionByName(ok_parts[1]).unionByName(ok_parts[2])
+        outcomes.append(es.select("edit_id", "doc_id", "edit_seq", "step").join(step_ok, "edit_id").checkpoint())
+        cur = reindex(cur, moved_all).checkpoint()
+    if outcomes:
+        out = outcomes[0]
+        for o in outcomes[1:]:
+            out = out.unionByName(o)
+    else:
+        out = e.select("edit_id", "doc_id", "edit_seq", "step", F.lit(False).alias("ok"))
+    applied = out.groupBy("doc_id").agg(F.count(F.when(F.col("ok"), 1)).alias("applied"))
+    result = cur.join(applied, "doc_id", "left").select(
+        "doc_id", "layer_key", "old_idx", F.col("layer_idx").alias("new_idx"),
+        F.coalesce("applied", F.lit(0)).alias("applied"))
+    return result, out
+
+
+def replay_move_edits_job(spark: SparkSession, root: str) -> DataFrame:
+    return replay_move_edits(read_edits(spark, root), read_table(spark, root, LAYERS))[0]

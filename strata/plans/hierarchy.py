@@ -135,3 +135,16 @@ def layer_paths(layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Data
             .select("doc_id", "layer_idx", "layer_type",
                     F.concat(F.lit("root/"), F.coalesce("_dir", F.lit(""))).alias("dir"),
                     path_form(display_name()).alias("leaf")))
+
+
+def tree_info(layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """doc_id, layer_idx, layer_type, start, parent_index for every layer of
+    balanced documents, from one nesting pass."""
+    tree = balanced_layers(layers.select("doc_id", "layer_idx", "layer_type", "layer_id", "name_unicode",
+                                         "name_legacy"), block_size)
+    starts = folder_starts(tree, block_size)
+    parents = ancestors(tree, all_levels=False, block_size=block_size).select(
+        "doc_id", "layer_idx", F.col("anc_idx").alias("parent_index"))
+    return (tree.join(starts, ["doc_id", "layer_idx"], "left").join(parents, ["doc_id", "layer_idx"], "left")
+            .select("doc_id", "layer_idx", "layer_type", F.coalesce("start", "layer_idx").alias("start"),
+                    F.coalesce("parent_index", F.lit(-1)).alias("parent_index")))

@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -34,28 +35,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints, ready for ``DataFrame.checkpoint``.
 
-    Jobs that must cut lineage or keep streaming progress write below it.  The
-    setting belongs to the cluster; jobs only read it.
+    It is the cluster's ``spark.checkpoint.dir``.  Only a session without
+    that setting (a local run) falls back to a fresh temporary folder.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return value
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is set."""
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not value:
-        value = fallback
-        os.makedirs(value, exist_ok=True)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(value)
-    return value
+        import tempfile
+        value = tempfile.mkdtemp(prefix="strata-checkpoints-")
+    sc.setCheckpointDir(value)
+    return sc.getCheckpointDir() or value
 
 
 def ship_package(spark: SparkSession) -> None:

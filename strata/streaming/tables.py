@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.session import checkpoint_dir
 from strata.sources.corpus import table_path
 
 
@@ -17,10 +17,7 @@ def stream_root(spark: SparkSession, job: str, source: str) -> str:
     The cluster names the shared folder in ``spark.checkpoint.dir``; only when
     it is unset (a local session) is a temporary folder used instead.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="strata-streams-")
-        spark.sparkContext.setCheckpointDir(base)
+    base = checkpoint_dir(spark)
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12] if "://" not in source else \
         hashlib.sha1(source.encode()).hexdigest()[:12]
     return os.path.join(base, "streams", job, digest)
