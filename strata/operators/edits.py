@@ -500,13 +500,11 @@ def replay_move_edits(edits: DataFrame, layers: DataFrame,
     Returns (doc_id, layer_key, old_idx, new_idx, applied) for documents with
     move edits, and outcomes (edit_id, doc_id, edit_seq, step, ok).
     """
-    from pyspark.sql import Window
-
+    from strata.plans.scan import blocked_rank
     from strata.session import checkpoint_dir
     checkpoint_dir(edits.sparkSession)
-    e = edits_of(edits, *MOVE_ACTIONS)
-    w = Window.partitionBy("doc_id").orderBy("edit_seq", "edit_id")
-    e = e.withColumn("step", F.row_number().over(w)).checkpoint()
+    e = blocked_rank(edits_of(edits, *MOVE_ACTIONS), ["doc_id"], "edit_seq", "step", tiebreak=["edit_id"],
+                     block_size=block_size).checkpoint()
     steps = e.agg(F.max("step")).first()[0] or 0
     docs = e.select("doc_id").distinct()
     cur = layers.join(docs, "doc_id", "left_semi").withColumn("old_idx", F.col("layer_idx")).checkpoint()

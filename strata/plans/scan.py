@@ -31,7 +31,7 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 def blocked_scan(df: DataFrame, keys: Sequence[str], order: str,
                  aggs: dict[str, tuple[str, Column | str]],
                  descending: bool = False,
-                 block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                 block_size: int = DEFAULT_BLOCK_SIZE, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add inclusive running aggregates over ``order`` within ``keys``.
 
     ``aggs`` maps an output column to ``(kind, value)`` with kind ``sum``,
@@ -46,8 +46,9 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order: str,
     for name, (_, v) in vals.items():
         base = base.withColumn(f"_scan_v_{name}", v)
 
-    o = F.col(order).desc() if descending else F.col(order).asc()
-    w_local = Window.partitionBy(*keys, blk).orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
+    cols = [order, *tiebreak]
+    o = [F.col(c).desc() if descending else F.col(c).asc() for c in cols]
+    w_local = Window.partitionBy(*keys, blk).orderBy(*o).rowsBetween(Window.unboundedPreceding, 0)
     for name, (kind, _) in vals.items():
         base = base.withColumn(f"_scan_l_{name}", _AGG[kind](f"_scan_v_{name}").over(w_local))
 
@@ -65,3 +66,13 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order: str,
         out = out.withColumn(name, _combine(kind, F.col(f"_scan_c_{name}"), F.col(f"_scan_l_{name}")))
     drop = [blk] + [c for c in out.columns if c.startswith("_scan_")]
     return out.drop(*drop)
+
+
+def blocked_rank(df: DataFrame, keys: Sequence[str], order: str, name: str, tiebreak: Sequence[str] = (),
+                 block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """1-based position of each row within ``keys`` by (order, tiebreak),
+    like ``row_number`` but without one window partition per key."""
+    one = "_scan_one"
+    out = blocked_scan(df.withColumn(one, F.lit(1)), keys, order, {name: ("sum", one)},
+                       block_size=block_size, tiebreak=tiebreak)
+    return out.withColumn(name, F.col(name).cast("int")).drop(one)
