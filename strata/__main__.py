@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 
-from strata.operators import (apply, catalog, comps, descriptors, edits, metadata, pixel_edits, rasters,
+from strata.operators import (apply, catalog, checks, comps, descriptors, edits, metadata, pixel_edits, rasters,
                               references, text, text_edits, validate)
 from strata.session import build_session
 from strata.sources import files, writer
@@ -43,7 +43,8 @@ JOBS = {
     "move_siblings": edits.move_siblings_job, "replay_move_edits": edits.replay_move_edits_job,
     "delete_layers": edits.delete_layers_job, "duplicate_layers": edits.duplicate_layers_job,
     "copy_layers": edits.copy_layers_job, "add_layers": edits.add_layers_job,
-    "apply_layer_edits": apply.apply_layer_edits_job, "validate_corpus": validate.validate_corpus_job,
+    "apply_layer_edits": apply.apply_layer_edits_job, "off_canvas_layers": checks.off_canvas_layers_job,
+    "orphan_rows": checks.orphan_rows_job, "validate_corpus": validate.validate_corpus_job,
     "descriptor_nodes": descriptors.descriptor_nodes_job, "layer_effects": descriptors.layer_effects_job,
     "effect_usage": descriptors.effect_usage_job, "layer_fills": descriptors.layer_fills_job,
     "patch_descriptors": descriptors.patch_descriptors_job, "corrupt_planes": rasters.corrupt_planes_job,
