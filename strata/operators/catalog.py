@@ -22,11 +22,10 @@ _LAYER_COLS = ["doc_id", "layer_idx", "layer_type", "layer_id", "name_unicode",
 
 def catalog_keys(layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Every normal layer of a balanced document with its (dir, leaf) key."""
-    layers = layers.select(*_LAYER_COLS)
-    paths = hierarchy.layer_paths(layers, block_size).filter(F.col("layer_type") == NORMAL)
-    return paths.join(layers, ["doc_id", "layer_idx", "layer_type"]).select(
-        "doc_id", "dir", "leaf", "layer_idx", "layer_id",
-        width().alias("width"), height().alias("height"), display_name().alias("name"))
+    paths = hierarchy.layer_paths(layers, block_size, carry=("layer_id", "top", "left", "bottom", "right",
+                                                            "name_unicode", "name_legacy"), only_type=NORMAL)
+    return paths.select("doc_id", "dir", "leaf", "layer_idx", "layer_id",
+                        width().alias("width"), height().alias("height"), display_name().alias("name"))
 
 
 def asset_catalog(layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:

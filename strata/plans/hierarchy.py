@@ -21,32 +21,44 @@ document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import DIVIDER, FOLDER, display_name, path_form
-from strata.plans.scan import DEFAULT_BLOCK_SIZE, blocked_scan
+from strata.plans.scan import DEFAULT_BLOCK_SIZE, block_carries, blocked_scan, finish_scan, local_scan
+
+
+def with_nesting(layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """``layers`` (any columns, including doc_id, layer_idx, layer_type) plus
+    ``nest`` and the document's ``balanced`` flag.
+
+    The document-level checks (minimum nest, final nest) are computed from
+    the per-block summary, so no per-document aggregate is joined back to
+    the layer rows.
+    """
+    aggs = {"nest": ("sum", F.when(F.col("layer_type") == DIVIDER, 1)
+                     .when(F.col("layer_type") == FOLDER, -1).otherwise(0))}
+    local = local_scan(layers, ["doc_id"], "layer_idx", aggs, block_size=block_size)
+    carries = block_carries(local, ["doc_id"], aggs, extra=[F.min("_scan_l_nest").alias("_blk_min")])
+    doc = Window.partitionBy("doc_id")
+    start = F.coalesce(F.col("_scan_c_nest"), F.lit(0))
+    carries = carries.withColumn(
+        "balanced", (F.min(start + F.col("_blk_min")).over(doc) >= 0)
+        & (F.sum("_scan_t_nest").over(doc) == 0)).drop("_blk_min")
+    out = finish_scan(local, carries, ["doc_id"], aggs)
+    return out.withColumn("nest", F.col("nest").cast("int"))
 
 
 def nesting(layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """doc_id, layer_idx, nest (inclusive running bracket count) and the
     document's ``balanced`` flag, for every layer."""
-    base = layers.select(
-        "doc_id", "layer_idx",
-        F.when(F.col("layer_type") == DIVIDER, 1)
-         .when(F.col("layer_type") == FOLDER, -1).otherwise(0).alias("_delta"))
-    scanned = blocked_scan(base, ["doc_id"], "layer_idx", {"nest": ("sum", "_delta")},
-                           block_size=block_size)
-    docs = scanned.groupBy("doc_id").agg(
-        ((F.min("nest") >= 0) & (F.sum("_delta") == 0)).alias("balanced"))
-    return (scanned.join(docs, "doc_id")
-            .select("doc_id", "layer_idx", F.col("nest").cast("int").alias("nest"), "balanced"))
+    return with_nesting(layers.select("doc_id", "layer_idx", "layer_type"), block_size) \
+        .select("doc_id", "layer_idx", "nest", "balanced")
 
 
 def balanced_layers(layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Layers of balanced documents, with their ``nest``."""
-    nest = nesting(layers, block_size).filter("balanced").drop("balanced")
-    return layers.join(nest, ["doc_id", "layer_idx"])
+    return with_nesting(layers, block_size).filter("balanced").drop("balanced")
 
 
 def folder_starts(tree: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -117,16 +129,20 @@ def layer_hierarchy(layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) ->
                     F.col("nest").alias("depth")))
 
 
-def layer_paths(layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def layer_paths(layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, carry: tuple[str, ...] = (),
+                only_type: int | None = None) -> DataFrame:
     """dir and leaf of every layer of balanced documents.
 
     dir is 'root/' plus the path form and '/' of each enclosing folder,
-    outermost first; leaf is the layer's own path form.
+    outermost first; leaf is the layer's own path form.  ``carry`` columns of
+    ``layers`` are passed through; ``only_type`` keeps one layer type.
     """
-    tree = balanced_layers(
-        layers.select("doc_id", "layer_idx", "layer_type", "layer_id", "name_unicode", "name_legacy"),
-        block_size)
+    base = ["doc_id", "layer_idx", "layer_type", "layer_id", "name_unicode", "name_legacy"]
+    tree = balanced_layers(layers.select(*base, *[c for c in carry if c not in base]), block_size)
     anc = ancestors(tree, all_levels=True, block_size=block_size)
+    if only_type is not None:
+        tree = tree.filter(F.col("layer_type") == only_type)
+        anc = anc.join(tree.select("doc_id", "layer_idx"), ["doc_id", "layer_idx"], "left_semi")
     dirs = anc.groupBy("doc_id", "layer_idx").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("level", "anc_name"))),
@@ -134,7 +150,7 @@ def layer_paths(layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Data
     return (tree.join(dirs, ["doc_id", "layer_idx"], "left")
             .select("doc_id", "layer_idx", "layer_type",
                     F.concat(F.lit("root/"), F.coalesce("_dir", F.lit(""))).alias("dir"),
-                    path_form(display_name()).alias("leaf")))
+                    path_form(display_name()).alias("leaf"), *carry))
 
 
 def tree_info(layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
