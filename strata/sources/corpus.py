@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Corpus tables as ingest leaves them, plus the request tables jobs consume.
 DOCS = "image_docs"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import catalog, metadata, references, text
 from strata.plans import hierarchy
-from strata.sources.corpus import BLOCKS, DOCS, LAYERS, PLANES, REFS, TEXTS, read_table
+from strata.sources.corpus import BLOCKS, DOCS, LAYERS, REFS, TEXTS, read_table
 
 
 def _plan(df) -> str:

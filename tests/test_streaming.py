@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from strata.operators.catalog import asset_catalog, id_winners
 from strata.operators.references import check_references
