@@ -140,12 +140,24 @@ _INGEST_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructFi
                                T.StructField("layer_count", T.IntegerType())])
 
 
-def run_file_ingest(file_stream: DataFrame, out: str, checkpoint: str) -> None:
+def run_file_ingest(file_stream: DataFrame, out: str, checkpoint: str, folder: str | None = None) -> None:
     """Ingest arriving files: per batch, write the summary and the corpus
-    tables below ``out/batch_id=<n>`` (a replayed batch overwrites its own)."""
+    tables below ``out/batch_id=<n>`` (a replayed batch overwrites its own).
+
+    Spark's file sources never emit zero-length files; with ``folder`` each
+    batch also lists the folder's empty files not reported by an earlier
+    batch, so they get their error rows."""
+    summary = os.path.join(out, "summary")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(files.ingest_files(batch), os.path.join(out, "summary"), batch_id)
+        spark = batch.sparkSession
+        if folder is not None:
+            new_empty = files.empty_files(spark, folder)
+            if _exists(spark, summary):
+                seen = spark.read.parquet(summary).filter(F.col("batch_id") < batch_id).select("path")
+                new_empty = new_empty.join(seen, "path", "left_anti")
+            batch = batch.unionByName(new_empty)
+        write_batch_partition(files.ingest_files(batch), summary, batch_id)
         files.ingest_to_corpus(batch, os.path.join(out, "corpus", f"batch_id={batch_id}"))
 
     q = (file_stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
@@ -153,6 +165,12 @@ def run_file_ingest(file_stream: DataFrame, out: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def ingest_files_stream(spark: SparkSession, root: str) -> DataFrame:
     """Load summaries of every file that has arrived so far."""
     base = stream_root(spark, "ingest_files_stream", root)

@@ -35,6 +35,20 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+def file_stream(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Raw files landing below ``folder`` as a stream of (path, modified_at,
+    length, content); each file is picked up once."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("path", T.StringType(), False),
+                           T.StructField("modificationTime", T.TimestampType(), False),
+                           T.StructField("length", T.LongType(), False),
+                           T.StructField("content", T.BinaryType(), True)])
+    return (spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", pattern).load(folder)
+            .select("path", F.col("modificationTime").alias("modified_at"), "length", "content"))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

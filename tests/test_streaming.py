@@ -49,3 +49,28 @@ def test_reference_stream_equals_batch(spark, sf001):
     got = spark.read.parquet(out).drop("batch_id")
     cols = ["ref_id", "uri", "status", "doc_id", "layer_idx"]
     assert _rows(got, cols) == _rows(check_references(refs, docs, layers), cols)
+
+
+def test_file_stream_from_folder_and_rerun(spark):
+    """Files dropped into a folder are ingested once, across restarts."""
+    import struct
+    from strata.streaming.tables import file_stream, read_batches
+    folder = tempfile.mkdtemp(prefix="landing-")
+    base = tempfile.mkdtemp(prefix="ingest-run-")
+
+    def doc(w):  # a made-up minimal document
+        return b"8BPS" + struct.pack(">H6xHIIHH", 1, 3, 2, w, 8, 3) + b"\0" * 12 + b"\0\0" + b"\xff" * (6 * w)
+
+    with open(os.path.join(folder, "a.psd"), "wb") as fh:
+        fh.write(doc(2))
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    jobs.run_file_ingest(file_stream(spark, folder), out, ckpt, folder)
+    with open(os.path.join(folder, "b.psd"), "wb") as fh:
+        fh.write(doc(3))
+    with open(os.path.join(folder, "c.psd"), "wb") as fh:
+        fh.write(b"")
+    jobs.run_file_ingest(file_stream(spark, folder), out, ckpt, folder)
+    jobs.run_file_ingest(file_stream(spark, folder), out, ckpt, folder)
+    got = sorted((os.path.basename(r.path), r.status, r.width)
+                 for r in read_batches(spark, os.path.join(out, "summary"), jobs._INGEST_SCHEMA).collect())
+    assert got == [("a.psd", "loaded", 2), ("b.psd", "loaded", 3), ("c.psd", "error", None)]
