@@ -122,3 +122,27 @@ def test_quantile_ranks_within_tolerance(spark, sf001):
         for frac, v in ((0.5, q[mode].p50), (0.9, q[mode].p90), (0.99, q[mode].p99)):
             lo, hi = vals.index(v) + 1, n - vals[::-1].index(v)
             assert lo - 0.01 * n - 1 <= frac * n <= hi + 0.01 * n + 1
+
+
+def test_deep_planes_decode_to_8bit():
+    w, h = 5, 3
+    vals16 = (np.arange(w * h, dtype=np.uint32) * 4000).astype(">u2").reshape(h, w)
+    deltas = np.diff(vals16.astype(np.int64), axis=1, prepend=0).astype(np.uint16).astype(">u2")
+    raw = pixels.decode_plane(pixels.ZIP_PREDICT, zlib.compress(deltas.tobytes()), w, h, 16)
+    assert raw == vals16.tobytes()
+    assert (pixels.to_8bit(raw, w, h, 16) == (vals16 >> 8).astype(np.uint8)).all()
+    f = np.linspace(-0.5, 1.5, w * h).astype(">f4").reshape(h, w)
+    planar = np.frombuffer(f.tobytes(), np.uint8).reshape(h, w, 4).transpose(0, 2, 1).reshape(h, 4 * w)
+    d32 = np.diff(planar.astype(np.int64), axis=1, prepend=0).astype(np.uint8)
+    raw32 = pixels.decode_plane(pixels.ZIP_PREDICT, zlib.compress(d32.tobytes()), w, h, 32)
+    assert raw32 == f.tobytes()
+    got = pixels.to_8bit(raw32, w, h, 32)
+    assert (got == np.round(np.clip(f.astype(np.float64), 0, 1) * 255).astype(np.uint8)).all()
+
+
+def test_cmyk_and_gray_compose():
+    planes = [{"channel_id": c, "compression": 0, "width": 1, "height": 1, "data": bytes([v])}
+              for c, v in ((0, 255), (1, 128), (2, 0), (3, 255))]
+    assert rasters.compose_bgra(planes, rasters.CMYK, 8, 1, 1) == bytes([0, 128, 255, 255])
+    gray = [{"channel_id": 0, "compression": 0, "width": 2, "height": 1, "data": bytes([10, 20])}]
+    assert rasters.compose_bgra(gray, rasters.GRAY, 8, 2, 1) == bytes([10, 10, 10, 255, 20, 20, 20, 255])
