@@ -120,6 +120,24 @@ def decode_plane(compression: int, data: bytes, width: int, height: int, depth:
     raise ValueError(f"unknown compression {compression}")
 
 
+def decoded_size(compression: int, data: bytes, height: int) -> tuple[int | None, int | None, int | None]:
+    """(decoded bytes, shortest row, longest row) of one stored plane, without
+    knowing its depth; rows are only known for PackBits.  None when the
+    bytes cannot be decoded."""
+    try:
+        if compression == RAW:
+            return len(data), None, None
+        if compression == PACKBITS:
+            rows = packbits_rows(bytes(data), height)
+            sizes = [len(x) for x in rows]
+            return sum(sizes), min(sizes, default=0), max(sizes, default=0)
+        if compression in (ZIP, ZIP_PREDICT):
+            return len(zlib.decompress(bytes(data))), None, None
+    except (ValueError, zlib.error, struct.error):
+        return None, None, None
+    return None, None, None
+
+
 def plane_soundness(compression: int, data: bytes, width: int, height: int, depth: int) -> tuple[int | None, bool]:
     """(decoded byte count or None, sound) for one stored plane."""
     r = row_bytes(width, depth)

@@ -67,3 +67,22 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(base, "strata"), "zip", os.path.dirname(pkg), "strata")
     sc.addPyFile(archive)
     sc._strata_shipped = True
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it
+    back: the lineage is cut, and unlike a checkpointed RDD the result keeps
+    file statistics for the planner.  Returns the DataFrame and its path,
+    which the caller may remove once nothing reads it."""
+    import uuid
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "tables", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote (see ``materialize``)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
