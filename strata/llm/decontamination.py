@@ -16,7 +16,7 @@ without words match nothing."""
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 from strata.session import materialize
 
 from .fm_index import FMIndex
-from .words import alphabet, buffer, split_words, text_slices
+from .words import alphabet, buffer, carry, split_words, text_slices
 
 WINDOW = 10
 BLOCK = 4 << 20        # bytes of benchmark text that tasks hold at a time
 SHARD = 8 << 20        # bytes of document text under one index
 _WORDS = alphabet(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), lower=True)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("words", pa.int64())]))
-_FOUND = "n_words long, spans array<struct<start: long, words: long>>, items array<string>"
+_FOUND = "doc_id long, text string, n_words long, spans array<struct<start: long, words: long>>, items array<string>"
 
 
 class Phrases(NamedTuple):
@@ -87,7 +87,7 @@ def occurrences(texts: pa.Array, search: Phrases):
     return words, found
 
 
-def _find(search, cut: bool):
+def _find(search, cut: bool, again: bool):
     """One block of the benchmark against all documents.  Spans and items of
     earlier blocks come along and are merged."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +102,7 @@ def _find(search, cut: bool):
                 owner = np.searchsorted(words.first, place, side="right") - 1
                 for text, number in np.unique(np.stack([owner, pattern], axis=1), axis=0).tolist():
                     items[text].update(names[number])
-            if batch.num_columns > 2:
+            if again:
                 for i, (spans, old) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())):
                     for span in spans:
                         edges[words.first[i] + span["start"]] += 1
@@ -120,9 +120,11 @@ def _find(search, cut: bool):
                     cuts[int(text[a])].append((int(words.start[a]), int(words.end[b - 1])))
             if cut and cuts:
                 texts = _without(texts, cuts)
+            more = batch.schema.names[5 if again else 2:]
             yield pa.record_batch([batch.column(0), texts, pa.array(np.diff(words.first)), pa.array(spans, _SPANS),
-                                   pa.array([sorted(items[i]) for i in range(batch.num_rows)], pa.list_(pa.string()))],
-                                  names=["doc_id", "text", "n_words", "spans", "items"])
+                                   pa.array([sorted(items[i]) for i in range(batch.num_rows)], pa.list_(pa.string())),
+                                   *map(batch.column, more)],
+                                  names=["doc_id", "text", "n_words", "spans", "items", *more])
     return run
 
 
@@ -140,20 +142,21 @@ def _without(texts: pa.Array, cuts: dict[int, list]) -> pa.Array:
 
 def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, cut: bool = False,
                    doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text",
-                   block: int = BLOCK) -> DataFrame:
+                   keep: Sequence[str] = (), block: int = BLOCK) -> DataFrame:
     """For every document ``n_words``, the merged ``spans`` of words inside
     benchmark windows, and the ``items`` found, sorted as strings.  ``text`` is
-    whole, or without the spans if ``cut``."""
+    whole, or without the spans if ``cut``; the columns ``keep`` come along."""
     spark = documents.sparkSession
     items = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block))
-    out = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    out = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *keep)
+    schema = carry(documents, keep, _FOUND)
     for number in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).collect()
         search = spark.sparkContext.broadcast(phrases([(r["item"], r["text"]) for r in rows], window))
         last = number == blocks - 1
-        out = out.mapInArrow(_find(search, cut and last), f"doc_id long, text string, {_FOUND}")
+        out = out.mapInArrow(_find(search, cut and last, number > 0), schema)
         if not last:
             out, _ = materialize(out, "benchmark-found")
     return out

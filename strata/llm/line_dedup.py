@@ -12,7 +12,7 @@ stay.  A document repeated under one id counts once for each row."""
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.session import materialize
 
-from .words import SPACES, alphabet, buffer, byte_hashes, mix, signed, text_slices, unsigned
+from .words import SPACES, alphabet, buffer, byte_hashes, carry, mix, signed, text_slices, unsigned
 
 MIN_DOCUMENTS = 10
 SHARD_LINES = 250_000     # lines in one index, about 8 MB
@@ -121,7 +121,7 @@ class LineIndex:
         return np.where(self.fingerprints[number] == keys, self.counts[number], 0)
 
 
-def _drop(indexes, shards: int):
+def _drop(indexes, shards: int, again: bool):
     """One look-up pass.  A later pass adds to what the earlier ones dropped."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -139,10 +139,11 @@ def _drop(indexes, shards: int):
                     own = range(lines.first[i], lines.first[i + 1])
                     out[i] = b"\n".join(data[lines.start[j]:lines.end[j]] for j in own if not drop[j]).decode()
                 texts = pa.array(out, pa.string())
-            if batch.num_columns > 2:
+            if again:
                 total, dropped = np.asarray(batch.column(2)), dropped + np.asarray(batch.column(3))
-            yield pa.record_batch([batch.column(0), texts, pa.array(total), pa.array(dropped)],
-                                  names=["doc_id", "text", "n_lines", "n_dropped"])
+            more = batch.schema.names[4 if again else 2:]
+            yield pa.record_batch([batch.column(0), texts, pa.array(total), pa.array(dropped), *map(batch.column, more)],
+                                  names=["doc_id", "text", "n_lines", "n_dropped", *more])
     return run
 
 
@@ -156,11 +157,11 @@ def _shard_index(shards: int):
 
 
 def drop_shared_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, doc_id: str = "doc_id",
-                      text: str = "text", shard_lines: int = SHARD_LINES) -> DataFrame:
+                      text: str = "text", keep: Sequence[str] = (), shard_lines: int = SHARD_LINES) -> DataFrame:
     """Documents without the lines that ``min_documents`` or more of them hold.
 
     Returns ``doc_id``, ``text`` (the lines left, joined by line feeds),
-    ``n_lines`` before dropping and ``n_dropped``.  Tasks hold the indexes of a
+    ``n_lines`` before dropping, ``n_dropped``, and the columns ``keep``.  Tasks hold the indexes of a
     few shards at a time; more frequent lines mean more passes."""
     spark = documents.sparkSession
     frequent, _ = materialize(line_counts(documents, text).where(F.col("documents") >= min_documents), "lines")
@@ -170,13 +171,14 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
                    F.lit(shards))
     indexes, _ = materialize(frequent.withColumn("shard", shard).groupBy("shard")
                              .applyInArrow(_shard_index(shards), "shard long, index binary"), "line-indexes")
-    out = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    out = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *keep)
+    schema = carry(documents, keep, "doc_id long, text string, n_lines long, n_dropped long")
     for at in range(0, shards, SHARDS_AT_ONCE):
         if at:
             out, _ = materialize(out, "lines-dropped")
         rows = indexes.where(F.col("shard").between(at, at + SHARDS_AT_ONCE - 1)).collect()
         held = spark.sparkContext.broadcast({row["shard"]: pickle.loads(row["index"]) for row in rows})
-        out = out.mapInArrow(_drop(held, shards), "doc_id long, text string, n_lines long, n_dropped long")
+        out = out.mapInArrow(_drop(held, shards, at > 0), schema)
     return out
 
 

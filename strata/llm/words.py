@@ -7,12 +7,13 @@ same in every process."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -139,6 +140,11 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 <<
             begin = stop
 
 
+def carry(documents: DataFrame, names: Sequence[str], own: str) -> str:
+    """Schema of an operator's ``own`` columns and those that come along."""
+    return ", ".join([own, *(f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in names)])
+
+
 def signed(values: np.ndarray) -> pa.Array:
     """Hashes as Spark's signed longs."""
     return pa.array(values.view(np.int64))
