@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from strata.session import materialize
 
 from .filters import key_filter
-from .words import SPACES, alphabet, complete, pack, sequence_hashes, signed, split_words, text_slices, unsigned
+from .words import SPACES, alphabet, buffer, complete, pack, sequence_hashes, signed, split_words, text_slices
 
 WINDOW = 13
 ANCHOR = 5
 _WORDS = alphabet(SPACES, lower=False)
+_ROWS = "key long, doc_id long, owners binary, windows binary"
 
 
 def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,59 +69,54 @@ def _anchors(window: int):
 
 def _extend(seeds, window: int):
     """Windows around shared anchors.  Those that an earlier document of the
-    batch holds are settled (``repeats``); the rest ask the other batches."""
+    batch holds are settled; the rest ask the other batches, packed by anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             key, anchor, text, _ = _windows(batch.column(1), window)
-            held = seeds.value(anchor)
-            key, owner = key[held], np.asarray(batch.column(0))[text[held]]
+            held = np.flatnonzero(seeds.value(anchor))
+            key, anchor, owner = key[held], anchor[held], np.asarray(batch.column(0))[text[held]]
+            order = np.lexsort((owner, key, anchor))
+            key, anchor, owner = key[order], anchor[order], owner[order]
+            same = key[1:] == key[:-1]
+            new = np.ones(len(key), dtype=bool)
+            new[1:] = ~same | (owner[1:] != owner[:-1])
+            first = np.ones(len(key), dtype=bool)
+            first[1:] = ~same
+            yield from _repeats(key[new & ~first], owner[new & ~first])
+            key, anchor, owner = key[first], anchor[first], owner[first]
             if len(key):
-                yield from _settle(key, owner)
+                at = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1], [True]]))
+                yield pa.record_batch([signed(anchor[at[:-1]]), pa.nulls(len(at) - 1, pa.int64()), pack(owner, at),
+                                       pack(key, at)], names=["key", "doc_id", "owners", "windows"])
     return run
 
 
-def _settle(key: np.ndarray, owner: np.ndarray) -> Iterator[pa.RecordBatch]:
-    order = np.lexsort((owner, key))
-    key, owner = key[order], owner[order]
-    new = np.ones(len(key), dtype=bool)
-    new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
-    key, owner = key[new], owner[new]
-    first = np.ones(len(key), dtype=bool)
-    first[1:] = key[1:] != key[:-1]
-    yield pa.record_batch([signed(key[first]), pa.array(owner[first]), pa.nulls(int(first.sum()), pa.binary())],
-                          names=["key", "doc_id", "repeats"])
-    yield from _repeats(key[~first], owner[~first])
-
-
 def _repeats(key: np.ndarray, owner: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per document with the hashes of its repeated windows."""
     if len(key):
         order = np.argsort(owner, kind="stable")
         key, owner = key[order], owner[order]
-        first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1], [True]]))
-        yield pa.record_batch([signed(key[first[:-1]]), pa.array(owner[first[:-1]]), pack(key, first)],
-                              names=["key", "doc_id", "repeats"])
+        at = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1], [True]]))
+        yield pa.record_batch([signed(key[at[:-1]]), pa.array(owner[at[:-1]]), pa.nulls(len(at) - 1, pa.binary()),
+                               pack(key, at)], names=["key", "doc_id", "owners", "windows"])
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All asking rows of a window stand in one partition; only the earliest
-    document is no repeat.  Settled rows pass."""
+    """Equal windows have equal anchors, so all that ask for one stand in one
+    partition; only the earliest document is no repeat.  Settled rows pass."""
     keys, owners = [], []
     for batch in batches:
-        asks = batch.column(2).is_null()
+        asks = batch.column(1).is_null()
         yield batch.filter(pc.invert(asks))
         batch = batch.filter(asks)
-        keys.append(unsigned(batch.column(0)))
-        owners.append(np.asarray(batch.column(1)))
+        owners.append(buffer(batch.column(2))[0].view(np.int64))
+        keys.append(buffer(batch.column(3))[0].view(np.uint64))
     if keys:
         key, owner = np.concatenate(keys), np.concatenate(owners)
         order = np.lexsort((owner, key))
         key, owner = key[order], owner[order]
-        later = np.zeros(len(key), dtype=bool)
-        later[1:] = key[1:] == key[:-1]
-        # Rows of the earliest document itself may come from several batches.
-        begin = np.maximum.accumulate(np.where(later, 0, np.arange(len(key))))
-        later &= owner != owner[begin] if len(key) else later
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
+        later = owner != np.repeat(owner[first], np.diff(np.append(first, len(key))))
         yield from _repeats(key[later], owner[later])
 
 
@@ -169,9 +165,8 @@ def cut_repeats(documents: DataFrame, window: int = WINDOW, doc_id: str = "doc_i
                             .agg(F.min("low").alias("low"), F.max("high").alias("high"))
                             .where("low < high").select("key"), "anchors")
     seeds = documents.sparkSession.sparkContext.broadcast(key_filter(shared, shared.count()))
-    repeats = (able.mapInArrow(_extend(seeds, window), "key long, doc_id long, repeats binary")
-               .repartition("key").mapInArrow(_resolve, "key long, doc_id long, repeats binary")
-               .groupBy("doc_id").agg(F.collect_list("repeats").alias("found")))
+    repeats = (able.mapInArrow(_extend(seeds, window), _ROWS).repartition("key").mapInArrow(_resolve, _ROWS)
+               .groupBy("doc_id").agg(F.collect_list("windows").alias("found")))
     return (documents.join(repeats, "doc_id", "left").select("doc_id", "text", "found")
             .mapInArrow(_cut(window), "doc_id long, text string, n_words long, n_removed long, "
                                       "repeats array<struct<start: long, words: long>>"))
