@@ -82,7 +82,8 @@ def _extend(seeds, window: int):
             new[1:] = ~same | (owner[1:] != owner[:-1])
             first = np.ones(len(key), dtype=bool)
             first[1:] = ~same
-            yield from _repeats(key[new & ~first], owner[new & ~first])
+            later = new & ~first
+            yield from _repeats(key[later], owner[later], owner[later])
             key, anchor, owner = key[first], anchor[first], owner[first]
             if len(key):
                 at = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1], [True]]))
@@ -91,12 +92,12 @@ def _extend(seeds, window: int):
     return run
 
 
-def _repeats(key: np.ndarray, owner: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document with the hashes of its repeated windows."""
+def _repeats(key: np.ndarray, owner: np.ndarray, part: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Hashes of repeated windows, a row for each document and ``part``."""
     if len(key):
-        order = np.argsort(owner, kind="stable")
-        key, owner = key[order], owner[order]
-        at = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1], [True]]))
+        order = np.lexsort((part, owner))
+        key, owner, part = key[order], owner[order], part[order]
+        at = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1]), [True]]))
         yield pa.record_batch([signed(key[at[:-1]]), pa.array(owner[at[:-1]]), pa.nulls(len(at) - 1, pa.binary()),
                                pack(key, at)], names=["key", "doc_id", "owners", "windows"])
 
@@ -104,20 +105,22 @@ def _repeats(key: np.ndarray, owner: np.ndarray) -> Iterator[pa.RecordBatch]:
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Equal windows have equal anchors, so all that ask for one stand in one
     partition; only the earliest document is no repeat.  Settled rows pass."""
-    keys, owners = [], []
+    keys, owners, anchors = [], [], []
     for batch in batches:
         asks = batch.column(1).is_null()
         yield batch.filter(pc.invert(asks))
         batch = batch.filter(asks)
         owners.append(buffer(batch.column(2))[0].view(np.int64))
-        keys.append(buffer(batch.column(3))[0].view(np.uint64))
+        windows, bounds = buffer(batch.column(3))
+        keys.append(windows.view(np.uint64))
+        anchors.append(np.repeat(np.asarray(batch.column(0)), np.diff(bounds) // 8))
     if keys:
-        key, owner = np.concatenate(keys), np.concatenate(owners)
+        key, owner, anchor = np.concatenate(keys), np.concatenate(owners), np.concatenate(anchors)
         order = np.lexsort((owner, key))
-        key, owner = key[order], owner[order]
+        key, owner, anchor = key[order], owner[order], anchor[order]
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
         later = owner != np.repeat(owner[first], np.diff(np.append(first, len(key))))
-        yield from _repeats(key[later], owner[later])
+        yield from _repeats(key[later], owner[later], anchor[later])
 
 
 def _cut(window: int):
