@@ -17,38 +17,48 @@ from strata.llm.tokens import tokenizer_path
 from strata.session import materialize, ship_package
 
 
+BATCH = 16 << 20     # bytes of rows that Python workers get at a time, however long the texts
+
+
+def _bounded(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
+
+
 def _with_text(documents: DataFrame, columns: list[str]) -> DataFrame:
     return documents.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that do not read like trusted text."""
+    _bounded(spark)
     return classify(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("keep").select(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that ten or more documents share.  A document with no other
     lines is a copy, not boilerplate: it stays whole for the next stage."""
-    left = drop_shared_lines(docs.withColumn("whole", F.col("text")), keep=["whole", "lang", "source"])
-    return _with_text(left.withColumn("text", F.when(F.col("text").rlike(r"\S"), F.col("text"))
-                                      .otherwise(F.col("whole"))), docs.columns)
+    _bounded(spark)
+    return _with_text(drop_shared_lines(docs, keep=["lang", "source"], copies=True), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates: 80 % of all
     groups of five words in common."""
+    _bounded(spark)
     later = near_duplicates(docs, share=80, shingle=5).where("component_id <> doc_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark texts out of documents.  One that held nothing else goes."""
+    _bounded(spark)
     found = find_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), cut=True, keep=["lang", "source"])
     return _with_text(found.where((F.size("spans") == 0) | F.col("text").rlike(r"\w")), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay documents into sequences of 2048 tokens."""
+    _bounded(spark)
     return pack_documents(docs, tokenizer_path())
 
 

@@ -121,7 +121,7 @@ class LineIndex:
         return np.where(self.fingerprints[number] == keys, self.counts[number], 0)
 
 
-def _drop(indexes, shards: int, again: bool):
+def _drop(indexes, shards: int, again: bool, copies: bool):
     """One look-up pass.  A later pass adds to what the earlier ones dropped."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -132,6 +132,9 @@ def _drop(indexes, shards: int, again: bool):
             for number, index in indexes.value.items():
                 held = np.flatnonzero((shard == np.uint64(number)) & ~lines.blank)
                 drop[held] = index.lookup(lines.key[held]) > 0
+            if copies:
+                rest = np.add.reduceat((~drop & ~lines.blank).astype(np.int64), lines.first[:-1])
+                drop &= np.repeat(rest > 0, np.diff(lines.first))
             total, dropped = np.diff(lines.first), np.add.reduceat(drop.astype(np.int64), lines.first[:-1])
             if dropped.any():
                 data, out = buffer(texts)[0].tobytes(), texts.to_pylist()
@@ -157,12 +160,15 @@ def _shard_index(shards: int):
 
 
 def drop_shared_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, doc_id: str = "doc_id",
-                      text: str = "text", keep: Sequence[str] = (), shard_lines: int = SHARD_LINES) -> DataFrame:
+                      text: str = "text", keep: Sequence[str] = (), copies: bool = False,
+                      shard_lines: int = SHARD_LINES) -> DataFrame:
     """Documents without the lines that ``min_documents`` or more of them hold.
 
     Returns ``doc_id``, ``text`` (the lines left, joined by line feeds),
-    ``n_lines`` before dropping, ``n_dropped``, and the columns ``keep``.  Tasks hold the indexes of a
-    few shards at a time; more frequent lines mean more passes."""
+    ``n_lines`` before dropping, ``n_dropped``, and the columns ``keep``.  With ``copies``,
+    documents without any other line stay whole: they are copies of each other
+    and no boilerplate.  Tasks hold the indexes of a few shards at a time; more
+    frequent lines mean more passes."""
     spark = documents.sparkSession
     frequent, _ = materialize(line_counts(documents, text).where(F.col("documents") >= min_documents), "lines")
     shards = max(1, -(-frequent.count() // shard_lines))
@@ -178,7 +184,7 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
             out, _ = materialize(out, "lines-dropped")
         rows = indexes.where(F.col("shard").between(at, at + SHARDS_AT_ONCE - 1)).collect()
         held = spark.sparkContext.broadcast({row["shard"]: pickle.loads(row["index"]) for row in rows})
-        out = out.mapInArrow(_drop(held, shards, at > 0), schema)
+        out = out.mapInArrow(_drop(held, shards, at > 0, copies), schema)
     return out
 
 

@@ -22,7 +22,7 @@ from .words import SPACES, buffer, text_slices
 
 END_ID = 1                 # closes every document
 REMEMBERED = 400_000       # words whose ids a worker keeps between batches
-_SLICE = 8 << 20
+_SLICE = 4 << 20
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:

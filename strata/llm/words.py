@@ -62,18 +62,22 @@ def _byte_codes() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    def series(base: int) -> np.ndarray:
-        out = np.full(size, base, dtype=np.uint64)
-        out[0] = 1
-        return np.multiply.accumulate(out)
-    return series(_BASE), series(pow(_BASE, -1, _MASK + 1))
+_POWERS = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """Powers of the base and of its inverse, at least ``size`` of each."""
+    if size > len(_POWERS[0]):
+        for i, base in enumerate((_BASE, pow(_BASE, -1, _MASK + 1))):
+            _POWERS[i] = np.full(size + size // 8, base, dtype=np.uint64)
+            _POWERS[i][0] = 1
+            np.multiply.accumulate(_POWERS[i], out=_POWERS[i])
+    return _POWERS
 
 
 def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of every subsequence ``values[start:end]``, in the order given."""
-    power, inverse = _powers(1 << int(len(values)).bit_length())
+    power, inverse = _powers(len(values) + 1)
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * power[:len(values)], out=total[1:])
     return mix((total[end] - total[start]) * inverse[start])
@@ -121,7 +125,7 @@ def split_words(texts: pa.Array, kind: Alphabet) -> Words:
     return Words(start, end, np.searchsorted(start, bounds), byte_hashes(kind.fold[data], start, end))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text, nulls of that
     column made empty, so that arrays over the bytes stay small.  A longer text
     comes alone, whole."""
