@@ -38,7 +38,7 @@ SHINGLE = 4
 SHARE = 85                        # per cent of the union
 SEEDS = 8
 LEAST_BLOCK, LARGEST_BLOCK = 32_000, 2_000_000     # shingles that a block holds
-BLOCKS = 32                       # blocks of a family between these sizes
+BLOCKS = 8                        # blocks of a family between these sizes
 _WORDS = alphabet(SPACES, lower=True)
 
 
