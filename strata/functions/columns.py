@@ -15,9 +15,15 @@ def display_name() -> Column:
     return F.coalesce(F.nullif(F.col("name_unicode"), F.lit("")), F.col("name_legacy"))
 
 
+def simple_lower(text: Column | str) -> Column:
+    """Lower case, one character for one: ``lower`` alone makes a final sigma
+    of some capital sigmas, and two characters of a dotted capital I."""
+    return F.lower(F.translate(text, "Σİ", "σi"))
+
+
 def path_form(name: Column) -> Column:
     """A name as it appears in a virtual path: '/' becomes '_', lower-cased."""
-    return F.lower(F.replace(name, F.lit("/"), F.lit("_")))
+    return simple_lower(F.replace(name, F.lit("/"), F.lit("_")))
 
 
 def bit_set(col: Column | str, bit: int) -> Column:

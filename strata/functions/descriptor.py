@@ -9,6 +9,7 @@ splice new value bytes in without rebuilding anything else.
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 
 # Bytes before the descriptor body, by block key; other keys have none.
 PREFIX_BYTES = {"SoCo": 4, "GdFl": 4, "PtFl": 4, "vstk": 4, "CgEd": 4,
@@ -22,8 +23,6 @@ KINDS = {"long": "long", "comp": "long", "doub": "double", "UntF": "unit_float",
          "TEXT": "text", "enum": "enum", "Objc": "object", "GlbO": "object", "VlLs": "list",
          "tdta": "raw", "type": "class", "GlbC": "class", "alis": "alias", "obj ": "reference"}
 
-MAX_DEPTH = 64
-
 
 class Truncated(Exception):
     pass
@@ -71,11 +70,12 @@ def _skip_reference(r: _R) -> None:
             raise Truncated()
 
 
-def _value(r: _R, ostype: str, path: list[str], out: list[dict], depth: int) -> dict:
+def _value(r: _R, ostype: str, path: list[str], out: list[dict]) -> Iterator:
+    """A step of ``_run``: yields what lies inside, returns the node."""
     kind = KINDS.get(ostype)
     node = {"path": path, "kind": kind, "int_val": None, "double_val": None, "str_val": None, "unit": None,
             "enum_type": None, "start": r.p, "end": None}
-    if kind is None or depth > MAX_DEPTH:
+    if kind is None:
         raise Truncated()
     if ostype == "long":
         node["int_val"] = struct.unpack(">i", r.take(4))[0]
@@ -98,14 +98,14 @@ def _value(r: _R, ostype: str, path: list[str], out: list[dict], depth: int) ->
         node["start"] = r.p
         node["str_val"] = r.ident()
     elif ostype in ("Objc", "GlbO"):
-        _descriptor(r, path, out, depth + 1)
+        yield _descriptor(r, path, out)
     elif ostype == "VlLs":
         n = r.u32()
         for i in range(n):
             t = r.take(4).decode("latin-1")
             placeholder = len(out)
             out.append(None)
-            out[placeholder] = _value(r, t, path + [str(i)], out, depth + 1)
+            out[placeholder] = yield _value(r, t, path + [str(i)], out)
     elif ostype == "tdta" or ostype == "alis":
         r.take(r.u32())
     elif ostype in ("type", "GlbC"):
@@ -117,7 +117,7 @@ def _value(r: _R, ostype: str, path: list[str], out: list[dict], depth: int) ->
     return node
 
 
-def _descriptor(r: _R, path: list[str], out: list[dict], depth: int) -> None:
+def _descriptor(r: _R, path: list[str], out: list[dict]) -> Iterator:
     r.ustr()
     r.ident()
     for _ in range(r.u32()):
@@ -125,8 +125,19 @@ def _descriptor(r: _R, path: list[str], out: list[dict], depth: int) -> None:
         t = r.take(4).decode("latin-1")
         placeholder = len(out)
         out.append(None)
-        node = _value(r, t, path + [key], out, depth)
-        out[placeholder] = node
+        out[placeholder] = yield _value(r, t, path + [key], out)
+
+
+def _run(step: Iterator) -> None:
+    """Parse with a stack of its own, so that nesting has no limit."""
+    stack, result = [step], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as end:
+            stack.pop()
+            result = end.value
 
 
 def parse(data: bytes, skip: int) -> tuple[list[dict], bool]:
@@ -135,7 +146,7 @@ def parse(data: bytes, skip: int) -> tuple[list[dict], bool]:
     out: list[dict] = []
     r = _R(bytes(data), skip)
     try:
-        _descriptor(r, [], out, 0)
+        _run(_descriptor(r, [], out))
         complete = True
     except (Truncated, UnicodeDecodeError, struct.error):
         complete = False

@@ -29,7 +29,9 @@ OUTCOME_COLUMNS = ["edit_id", "doc_id", "edit_seq", "ok", "reason"]
 
 
 def edits_of(edits: DataFrame, *actions: str) -> DataFrame:
-    return unique_edits(edits).filter(F.col("action").isin(*actions))
+    """Edits of some actions, without resent rows.  Other actions, and their
+    pixels, go before the shuffle that finds repeats."""
+    return unique_edits(edits.filter(F.col("action").isin(*actions)))
 
 
 def layer_counts(layers: DataFrame) -> DataFrame:
@@ -71,8 +73,10 @@ def apply_renames(layers: DataFrame, renamed: DataFrame) -> DataFrame:
             .select(*layers.columns))
 
 
-def _clamp(c: Column) -> Column:
-    return F.least(F.greatest(c, F.lit(0)), F.lit(255))
+def clamp_byte(c: Column) -> Column:
+    """The value within 0..255; null stays null, which ``greatest`` alone
+    would turn into 0."""
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(0)), F.lit(255)))
 
 
 def update_layer_properties(edits: DataFrame, layers: DataFrame) -> DataFrame:
@@ -93,8 +97,8 @@ def update_layer_properties(edits: DataFrame, layers: DataFrame) -> DataFrame:
              .otherwise(F.col("flags")))
     return out.select(
         "doc_id", "layer_idx", ok.alias("ok"),
-        F.when(ok, F.coalesce(_clamp(F.col("_op")), F.col("opacity"))).alias("opacity"),
-        F.when(ok, F.coalesce(_clamp(F.col("_fop")), F.col("fill_opacity"))).alias("fill_opacity"),
+        F.when(ok, F.coalesce(clamp_byte(F.col("_op")), F.col("opacity"))).alias("opacity"),
+        F.when(ok, F.coalesce(clamp_byte(F.col("_fop")), F.col("fill_opacity"))).alias("fill_opacity"),
         F.when(ok, F.coalesce(F.when(F.col("_clip") != 0, 1).when(F.col("_clip") == 0, 0),
                               F.col("clipping"))).alias("clipping"),
         F.when(ok, flags).alias("flags"))
@@ -141,9 +145,9 @@ def update_masks(edits: DataFrame, layers: DataFrame) -> DataFrame:
              .otherwise(F.col("mask.flags")))
     return out.select(
         "doc_id", "layer_idx", ok.alias("ok"), F.when(ok, flags).alias("mask_flags"),
-        F.when(ok, F.coalesce(_clamp(F.col("_den")), F.col("mask.user_density"))).alias("user_density"),
+        F.when(ok, F.coalesce(clamp_byte(F.col("_den")), F.col("mask.user_density"))).alias("user_density"),
         F.when(ok, F.coalesce(F.col("_fea"), F.col("mask.user_feather"))).alias("user_feather"),
-        F.when(ok, F.coalesce(_clamp(F.col("_def")), F.col("mask.default_color"))).alias("default_color"))
+        F.when(ok, F.coalesce(clamp_byte(F.col("_def")), F.col("mask.default_color"))).alias("default_color"))
 
 
 def apply_mask_updates(layers: DataFrame, updates: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ w AS (SELECT doc_id, layer_idx,
         arg_max(visible, (edit_seq, edit_id)) FILTER (WHERE action = 'set_visible' AND visible IS NOT NULL) AS vis
       FROM e WHERE action IN ('set_opacity', 'set_fill_opacity', 'set_clipping', 'set_visible') GROUP BY ALL)
 SELECT w.doc_id, w.layer_idx, l.doc_id IS NOT NULL AS ok,
-       CASE WHEN l.doc_id IS NOT NULL THEN coalesce(least(greatest(op, 0), 255), l.opacity) END AS opacity,
-       CASE WHEN l.doc_id IS NOT NULL THEN coalesce(least(greatest(fop, 0), 255), l.fill_opacity) END AS fill_opacity,
+       CASE WHEN l.doc_id IS NOT NULL THEN coalesce(CASE WHEN op IS NOT NULL THEN least(greatest(op, 0), 255) END, l.opacity) END AS opacity,
+       CASE WHEN l.doc_id IS NOT NULL THEN coalesce(CASE WHEN fop IS NOT NULL THEN least(greatest(fop, 0), 255) END, l.fill_opacity) END AS fill_opacity,
        CASE WHEN l.doc_id IS NOT NULL THEN coalesce(CASE WHEN clip <> 0 THEN 1 WHEN clip = 0 THEN 0 END, l.clipping) END AS clipping,
        CASE WHEN l.doc_id IS NOT NULL THEN CASE WHEN vis THEN l.flags & ~2 WHEN NOT vis THEN l.flags | 2 ELSE l.flags END END AS flags
 FROM w LEFT JOIN doc_layers l USING (doc_id, layer_idx)
@@ -50,9 +50,9 @@ w AS (SELECT doc_id, layer_idx,
       FROM e WHERE action = 'set_mask' GROUP BY ALL)
 SELECT w.doc_id, w.layer_idx, coalesce(l.mask IS NOT NULL, false) AS ok,
        CASE WHEN l.mask IS NOT NULL THEN CASE WHEN dis THEN l.mask.flags | 2 WHEN NOT dis THEN l.mask.flags & ~2 ELSE l.mask.flags END END AS mask_flags,
-       CASE WHEN l.mask IS NOT NULL THEN coalesce(least(greatest(den, 0), 255), l.mask.user_density) END AS user_density,
+       CASE WHEN l.mask IS NOT NULL THEN coalesce(CASE WHEN den IS NOT NULL THEN least(greatest(den, 0), 255) END, l.mask.user_density) END AS user_density,
        CASE WHEN l.mask IS NOT NULL THEN coalesce(fea, l.mask.user_feather) END AS user_feather,
-       CASE WHEN l.mask IS NOT NULL THEN coalesce(least(greatest(def, 0), 255), l.mask.default_color) END AS default_color
+       CASE WHEN l.mask IS NOT NULL THEN coalesce(CASE WHEN def IS NOT NULL THEN least(greatest(def, 0), 255) END, l.mask.default_color) END AS default_color
 FROM w LEFT JOIN doc_layers l USING (doc_id, layer_idx)
 WHERE dis IS NOT NULL OR den IS NOT NULL OR fea IS NOT NULL OR def IS NOT NULL"""
 

@@ -46,6 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
         value = tempfile.mkdtemp(prefix="strata-checkpoints-")
     sc.setCheckpointDir(value)

@@ -12,6 +12,7 @@ from strata.functions import blend
 from strata.functions.columns import bit_set
 from strata.operators import references
 from strata.operators.catalog import asset_catalog, id_winners
+from strata.operators.edits import clamp_byte
 from strata.sources import files
 from strata.sources.corpus import DOCS, EDITS, FILES, LAYERS, REFS, read_table
 from strata.streaming.tables import (VersionedTable, read_batches, stream_root, table_stream,
@@ -81,12 +82,13 @@ def apply_edit_stream(spark: SparkSession, root: str) -> DataFrame:
     j = read_table(spark, root, LAYERS).join(wide, ["doc_id", "layer_idx"])
 
     def clamp(edited: str, old: str):
-        return F.coalesce(F.least(F.greatest(F.col(edited).try_cast("int"), F.lit(0)), F.lit(255)), F.col(old))
+        return F.coalesce(clamp_byte(F.col(edited).try_cast("int")), F.col(old))
 
     clip = F.col("_e_clipping").try_cast("int")
     blend_id = F.col("_e_blend").try_cast("int")
-    key = F.when(blend_id.isNotNull(), blend.mode_key(blend_id)) \
-        .when(F.length("_e_blend") == 4, F.col("_e_blend")).otherwise(F.col("blend_key"))
+    # Keys have four characters and ids at most two, so '1234' is a key.
+    key = F.when(F.length("_e_blend") == 4, F.col("_e_blend")) \
+        .when(blend_id.isNotNull(), blend.mode_key(blend_id)).otherwise(F.col("blend_key"))
     return j.select(
         "doc_id", "layer_idx", "layer_key",
         F.coalesce("_e_name", F.coalesce(F.nullif("name_unicode", F.lit("")), "name_legacy")).alias("name"),
