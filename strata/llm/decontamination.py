@@ -31,7 +31,7 @@ from .words import alphabet, buffer, carry, split_words, text_slices
 
 WINDOW = 10
 BLOCK = 4 << 20        # bytes of benchmark text that tasks hold at a time
-SHARD = 4 << 20        # bytes of document text under one index
+SHARD = 2 << 20        # bytes of document text under one index
 _WORDS = alphabet(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), lower=True)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("words", pa.int64())]))
 _FOUND = "doc_id long, text string, n_words long, spans array<struct<start: long, words: long>>, items array<string>"
