@@ -20,6 +20,7 @@ RESOURCES = "doc_resources"
 COMPS = "layer_comps"
 REFS = "asset_refs"
 EDITS = "layer_edits"
+GEOMETRY_EDITS = "text_geometry_edits"
 FILES = "doc_files"
 
 CORPUS_TABLES = (DOCS, LAYERS, PLANES, TEXTS, BLOCKS, RESOURCES, COMPS)
