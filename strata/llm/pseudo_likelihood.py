@@ -21,8 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import materialize
-
 from .words import SPACES, alphabet, signed, split_words, text_slices
 
 DIGIT = 32                      # numbers are below DIGIT squared
