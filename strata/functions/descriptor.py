@@ -227,3 +227,38 @@ def patch(data: bytes, skip: int, changes: list[tuple[list[str], str | None]]) -
     out += data[pos:]
     out += b"\0" * ((-len(out)) % 4)
     return bytes(out), results
+
+
+def _text(value: str) -> bytes:
+    raw = value.encode("utf-16-be", "surrogatepass")
+    return struct.pack(">I", len(raw) // 2) + raw
+
+
+def _ident(value: str) -> bytes:
+    raw = value.encode("latin-1")
+    return struct.pack(">I", 0 if len(raw) == 4 else len(raw)) + raw
+
+
+def _typed(value) -> bytes:
+    if isinstance(value, bool):
+        return b"bool" + bytes([value])
+    if isinstance(value, int):
+        return b"long" + struct.pack(">i", value)
+    if isinstance(value, float):
+        return b"doub" + struct.pack(">d", value)
+    if isinstance(value, str):
+        return b"TEXT" + _text(value + "\0")
+    if isinstance(value, bytes):
+        return b"tdta" + struct.pack(">I", len(value)) + value
+    if isinstance(value, list):
+        return b"VlLs" + struct.pack(">I", len(value)) + b"".join(map(_typed, value))
+    if isinstance(value, tuple):
+        return b"enum" + _ident(value[0]) + _ident(value[1])
+    return b"Objc" + build(value)
+
+
+def build(items: dict, class_id: str = "null") -> bytes:
+    """A new descriptor.  Values are Python values; a pair of strings is an
+    enum's type and value."""
+    return _text("\0") + _ident(class_id) + struct.pack(">I", len(items)) + b"".join(
+        _ident(key) + _typed(value) for key, value in items.items())

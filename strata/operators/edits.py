@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from strata.functions import blend
 from strata.functions.columns import DIVIDER, display_name, height, width
+from strata.operators.replay import MOVES, replay
 from strata.plans import hierarchy
 from strata.plans.scan import DEFAULT_BLOCK_SIZE, blocked_scan
+from strata.session import materialize
 from strata.sources.corpus import DOCS, LAYERS, read_edits, read_table, unique_edits
 
 # Per-edit outcome table shared by the structural editors.
@@ -231,13 +233,12 @@ def reindex(layers: DataFrame, moved: DataFrame) -> DataFrame:
             .withColumn("layer_idx", F.coalesce("_new", "layer_idx")).select(*layers.columns))
 
 
-def move_siblings(edits: DataFrame, layers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
-                  keep_params: bool = False) -> tuple[DataFrame, DataFrame]:
+def move_siblings(edits: DataFrame, layers: DataFrame,
+                  block_size: int = DEFAULT_BLOCK_SIZE) -> tuple[DataFrame, DataFrame]:
     """Swap a layer (a folder with its whole span) with its adjacent sibling.
 
     Returns per edit (edit_id, doc_id, layer_idx, ok, new_idx), and the moved
     layers (doc_id, layer_key, old_idx, new_idx)."""
-    from strata.session import materialize
     # the edits (one row per edit) and the hierarchy of the documents they
     # touch are each used several times below, so both are written once
     own = edits_of(edits, "move_sibling").drop("n", "max_key", "_first", "step")
@@ -274,8 +275,6 @@ def move_siblings(edits: DataFrame, layers: DataFrame, block_size: int = DEFAULT
     moved = layers.select("doc_id", "layer_key", "layer_idx").join(a, "doc_id").select(
         "doc_id", "layer_key", F.col("layer_idx").alias("old_idx"),
         range_move_index(F.col("layer_idx"), F.col("_f"), F.col("_k"), F.col("_to")).cast("int").alias("new_idx"))
-    if keep_params:
-        return result, moved
     return result.select("edit_id", "doc_id", "layer_idx", "ok", "new_idx"), moved
 
 
@@ -490,80 +489,18 @@ def add_layers_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Sequential replay -------------------------------------------------------------
 
-MOVE_ACTIONS = ("move", "move_range", "move_sibling")
-
-
-def _sibling_params(es: DataFrame, cur: DataFrame, block_size: int) -> DataFrame:
-    """(edit_id, doc_id, ok, _f, _k, _to) of sibling moves, one per document,
-    on the current order ``cur``."""
-    res, _ = move_siblings(es, cur, block_size, keep_params=True)
-    return res.select("edit_id", "doc_id", "ok", "_f", "_k", "_to")
-
-
-def replay_move_edits(edits: DataFrame, layers: DataFrame,
-                      block_size: int = DEFAULT_BLOCK_SIZE) -> tuple[DataFrame, DataFrame]:
+def replay_move_edits(edits: DataFrame, layers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replay each document's move edits in edit_seq order (ties: edit_id),
     each on the order left by the previous one.
 
-    Step s of every document that still has edits runs in one distributed
-    round; documents whose edits are done leave the working set.  Moves and
-    range moves depend only on the layer count, so their parameters are
-    computed once; the hierarchy is computed only in rounds with sibling
-    moves, for the documents that have one.  Each round's working set is
-    written as a table in the shared checkpoint folder, which cuts lineage
-    and keeps file statistics for the planner.
     Returns (doc_id, layer_key, old_idx, new_idx, applied) for documents with
-    move edits, and outcomes (edit_id, doc_id, edit_seq, step, ok).
+    move edits, and outcomes (edit_id, doc_id, ok, reason).
     """
-    from strata.plans.scan import blocked_rank
-    from strata.session import materialize, remove_path
-    spark = edits.sparkSession
-    e = blocked_rank(edits_of(edits, *MOVE_ACTIONS), ["doc_id"], "edit_seq", "step", tiebreak=["edit_id"],
-                     block_size=block_size)
-    e = e.join(layer_counts(layers).select("doc_id", "n"), "doc_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    e, _ = materialize(_range_params(e), "replay-edits")
-    last = e.groupBy("doc_id").agg(F.max("step").alias("_last"))
-    steps = last.agg(F.max("_last")).first()[0] or 0
-    cur, cur_path = materialize(layers.join(last, "doc_id").withColumn("old_idx", F.col("layer_idx")), "replay-layers")
-    finished, outcomes = [], []
-    for s in range(1, steps + 1):
-        es = e.filter(F.col("step") == s)
-        simple = es.filter(F.col("action") != "move_sibling").select(
-            "edit_id", "doc_id", F.col("_valid").alias("ok"), "_f", "_k", "_to")
-        if es.filter(F.col("action") == "move_sibling").limit(1).count():
-            sib = _sibling_params(es.filter(F.col("action") == "move_sibling").drop("_f", "_k", "_to", "_valid"),
-                                  cur, block_size)
-            params = simple.unionByName(sib)
-        else:
-            params = simple
-        params, _ = materialize(params, "replay-step")
-        outcomes.append(params.select("edit_id", "ok"))
-        applied = params.filter("ok").select("doc_id", "_f", "_k", "_to")
-        moved = cur.join(applied, "doc_id", "left").withColumn(
-            "layer_idx", F.when(F.col("_f").isNotNull(),
-                                range_move_index(F.col("layer_idx"), F.col("_f"), F.col("_k"), F.col("_to")))
-            .otherwise(F.col("layer_idx")).cast("int")).drop("_f", "_k", "_to")
-        done, _ = materialize(moved.filter(F.col("_last") <= s), "replay-done")
-        finished.append(done)
-        nxt, nxt_path = materialize(moved.filter(F.col("_last") > s), "replay-layers")
-        remove_path(spark, cur_path)
-        cur, cur_path = nxt, nxt_path
-    out = e.select("edit_id", "doc_id", "edit_seq", "step")
-    if outcomes:
-        oks = outcomes[0]
-        for o in outcomes[1:]:
-            oks = oks.unionByName(o)
-        out = out.join(oks, "edit_id", "left").withColumn("ok", F.coalesce("ok", F.lit(False)))
-    else:
-        out = out.withColumn("ok", F.lit(False))
-    result = cur
-    for f in finished:
-        result = result.unionByName(f)
-    applied_n = out.groupBy("doc_id").agg(F.count(F.when(F.col("ok"), 1)).alias("applied"))
-    result = result.join(applied_n, "doc_id", "left").select(
-        "doc_id", "layer_key", "old_idx", F.col("layer_idx").alias("new_idx"),
-        F.coalesce("applied", F.lit(0)).alias("applied"))
-    return result, out
+    done, _ = materialize(replay(edits_of(edits, *MOVES), layers), "replay-moves")
+    outcomes = done.filter(F.col("ok").isNotNull()).select("edit_id", "doc_id", "ok", "reason")
+    applied = outcomes.groupBy("doc_id").agg(F.count_if("ok").alias("applied"))
+    return done.filter(F.col("ok").isNull()).join(applied, "doc_id").select(
+        "doc_id", "layer_key", "old_idx", "new_idx", "applied"), outcomes
 
 
 def replay_move_edits_job(spark: SparkSession, root: str) -> DataFrame:

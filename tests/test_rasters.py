@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import Row
 
 from strata.functions import pixels
 from strata.operators import rasters
@@ -98,11 +99,43 @@ def test_empty_mask_is_one_pixel(spark):
     assert got == [(0, 0, 1, 1, bytearray(b"\0\0\0\xff"))]
 
 
-def test_layer_rasters_decode_every_plane(spark, sf001):
+def test_layer_rasters_keep_every_layer(spark, sf001):
     r = rasters.layer_rasters(read_table(spark, sf001, LAYERS), read_table(spark, sf001, PLANES),
                               read_table(spark, sf001, DOCS))
-    rows = r.select("width", "height", "bgra").collect()
-    assert rows and all(len(x.bgra) == 4 * x.width * x.height for x in rows)
+    rows = r.select("width", "height", "bgra", "reason").collect()
+    layers = read_table(spark, sf001, LAYERS)
+    assert len(rows) == layers.filter("layer_type = 0 and right > left and bottom > top").count()
+    assert all((x.reason is None) == (x.bgra is not None) for x in rows)
+    good = [x for x in rows if x.reason is None]
+    assert good and all(len(x.bgra) == 4 * x.width * x.height for x in good)
+
+
+def test_masks_and_merged_images_by_value(spark):
+    """Made-up 2x1 images: a half-covering mask, a damaged mask, a damaged layer."""
+    mask = dict(top=0, left=1, bottom=1, right=2, default_color=255, flags=0)
+    rect = dict(top=0, left=0, bottom=1, right=2)
+    base = dict(doc_id=1, layer_type=0, opacity=255, fill_opacity=255, blend_key="norm", flags=0, name_legacy="a",
+                name_unicode=None, mask=mask, **rect)
+    layers = spark.createDataFrame([Row(**base, layer_key=k, layer_idx=k) for k in range(3)],
+                                   "doc_id long, layer_type int, opacity int, fill_opacity int, blend_key string, "
+                                   "flags int, name_legacy string, name_unicode string, mask struct<top int, left int, "
+                                   "bottom int, right int, default_color int, flags int>, top int, left int, "
+                                   "bottom int, right int, layer_key int, layer_idx int")
+    colours = [(c, 2, bytes([10 * c, 10 * c + 1])) for c in range(3)]
+    planes = [(1, k, c, w, 1, 0, d) for k in (0, 1) for c, w, d in colours]
+    planes += [(1, 0, -2, 1, 1, 0, b"\x40"), (1, 1, -2, 1, 1, 2, b"no zlib"), (1, 2, 0, 2, 1, 2, b"no zlib")]
+    planes += [(1, -1, c, w, 1, 0, d) for c, w, d in colours]
+    planes = spark.createDataFrame(planes, "doc_id long, layer_key int, channel_id int, width int, height int, "
+                                           "compression int, data binary")
+    docs = spark.createDataFrame([(1, 2, 1, 3, 8, None)], "doc_id long, width int, height int, color_mode int, "
+                                 "depth int, palette struct<colors array<struct<r int, g int, b int>>>")
+    got = {r.layer_idx: (r.bgra and bytes(r.bgra), r.reason) for r in
+           rasters.masked_rasters(layers, planes, docs).collect()}
+    assert got == {0: (bytes([20, 10, 0, 255, 21, 11, 1, 64]), None),
+                   1: (bytes([20, 10, 0, 255, 21, 11, 1, 255]), "mask cannot be decoded"),
+                   2: (None, "planes are missing or cannot be decoded")}
+    merged, = rasters.merged_rasters(docs, planes).collect()
+    assert (bytes(merged.bgra), merged.reason) == (bytes([20, 10, 0, 255, 21, 11, 1, 255]), None)
 
 
 def test_quantile_ranks_within_tolerance(spark, sf001):
