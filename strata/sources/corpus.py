@@ -97,9 +97,9 @@ class Corpus:
         return self.table(COMPS)
 
     def write(self, out: str, mode: str = "overwrite") -> None:
-        """Write every loaded table as Parquet, clustered by doc_id for lookups."""
-        for name, df in self._tables.items():
-            write_keyed(df, os.path.join(out, name), mode=mode)
+        """Write every table as Parquet, clustered by doc_id for lookups."""
+        for name in CORPUS_TABLES if self.root else tuple(self._tables):
+            write_keyed(self.table(name), os.path.join(out, name), mode=mode)
 
 
 def write_keyed(df: DataFrame, path: str, mode: str = "overwrite", key: str = "doc_id") -> None:
