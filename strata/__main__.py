@@ -1,4 +1,4 @@
-"""Run one job over a corpus folder and write its result as Parquet.
+"""Run one job over a corpus folder and write its result as Parquet to a new folder.
 
     python -m strata <job> <corpus_folder> <output_folder>
     python -m strata --list
@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import sys
 
-from strata.operators import (apply, catalog, checks, comps, descriptors, edits, metadata, pixel_edits, rasters,
+from strata.operators import (apply, assets, catalog, checks, comps, descriptors, edits, metadata, pixel_edits, rasters,
                               references, text, text_edits, validate)
 from strata.session import build_session
 from strata.sources import files, writer
 from strata.streaming import jobs as streams
 
 JOBS = {
+    "incoming_assets": assets.incoming_assets_job, "build_asset_bundle": assets.build_asset_bundle_job,
+    "translation_units": text.translation_units_job, "draw_list": comps.draw_list_job,
     "asset_catalog": catalog.asset_catalog_job, "group_spans": catalog.group_spans_job,
     "layer_hierarchy": catalog.layer_hierarchy_job, "layer_paths": catalog.layer_paths_job,
     "list_directories": catalog.list_directories_job, "name_collisions": catalog.name_collisions_job,
@@ -42,7 +44,7 @@ JOBS = {
     "move_layers": edits.move_layers_job, "move_layer_ranges": edits.move_layer_ranges_job,
     "move_siblings": edits.move_siblings_job, "replay_move_edits": edits.replay_move_edits_job,
     "delete_layers": edits.delete_layers_job, "duplicate_layers": edits.duplicate_layers_job,
-    "copy_layers": edits.copy_layers_job, "add_layers": edits.add_layers_job,
+    "copy_layers": edits.copy_layers_job, "add_layers": pixel_edits.add_layers_job,
     "apply_layer_edits": apply.apply_layer_edits_job, "off_canvas_layers": checks.off_canvas_layers_job,
     "orphan_rows": checks.orphan_rows_job, "validate_corpus": validate.validate_corpus_job,
     "descriptor_nodes": descriptors.descriptor_nodes_job, "layer_effects": descriptors.layer_effects_job,
@@ -70,7 +72,7 @@ def main(argv: list[str]) -> int:
         return 2
     name, corpus, out = argv
     spark = build_session(app_name=f"strata {name}")
-    JOBS[name](spark, corpus).write.mode("overwrite").parquet(out)
+    JOBS[name](spark, corpus).write.parquet(out)
     return 0
 
 

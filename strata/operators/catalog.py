@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import FOLDER, NORMAL, display_name, height, width
 from strata.plans import hierarchy
 from strata.plans.scan import DEFAULT_BLOCK_SIZE, blocked_scan
-from strata.sources.corpus import LAYERS, read_table
+from strata.sources.corpus import CATALOG, LAYERS, NewVersion, read_table
 
 _LAYER_COLS = ["doc_id", "layer_idx", "layer_type", "layer_id", "name_unicode", "name_legacy",
                "top", "left", "bottom", "right"]
@@ -129,17 +129,12 @@ def apply_layer_ids(layers: DataFrame, assigned: DataFrame) -> DataFrame:
             .drop("new_layer_id").select(*layers.columns))
 
 
-def write_catalog(catalog: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Persist a catalog clustered by doc_id so lookups of one document
-    read only the files whose doc_id range covers it."""
-    from strata.sources.corpus import write_keyed
-    write_keyed(catalog, path, mode=mode)
-
-
 # Jobs over a corpus folder ---------------------------------------------------
 
-def asset_catalog_job(spark: SparkSession, root: str) -> DataFrame:
-    return asset_catalog(read_table(spark, root, LAYERS))
+def asset_catalog_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the catalog clustered by document, so that a lookup of one
+    document reads few files, and returns it as stored."""
+    return NewVersion(spark, CATALOG, out).write(CATALOG, asset_catalog(read_table(spark, root, LAYERS)))
 
 
 def name_collisions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -158,8 +153,12 @@ def empty_folders_job(spark: SparkSession, root: str) -> DataFrame:
     return empty_folders(read_table(spark, root, LAYERS))
 
 
-def assign_layer_ids_job(spark: SparkSession, root: str) -> DataFrame:
-    return assign_layer_ids(read_table(spark, root, LAYERS))
+def assign_layer_ids_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the layers table with the new ids and returns these."""
+    version, layers = NewVersion(spark, "assign_layer_ids", out), read_table(spark, root, LAYERS)
+    report = version.write("report", assign_layer_ids(layers))
+    version.write(LAYERS, apply_layer_ids(layers, report))
+    return report
 
 
 def group_spans_job(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,8 @@ from strata.operators.replay import MOVES, replay
 from strata.plans import hierarchy
 from strata.plans.scan import DEFAULT_BLOCK_SIZE, blocked_scan
 from strata.session import materialize
-from strata.sources.corpus import DOCS, LAYERS, read_edits, read_table, unique_edits
+from strata.sources.corpus import (BLOCKS, DOCS, LAYERS, PLANES, TEXTS, NewVersion, read_edits, read_table,
+                                   unique_edits)
 
 # Per-edit outcome table shared by the structural editors.
 OUTCOME_COLUMNS = ["edit_id", "doc_id", "edit_seq", "ok", "reason"]
@@ -310,7 +311,7 @@ def duplicate_layers(edits: DataFrame, layers: DataFrame) -> tuple[DataFrame, Da
     """Insert a copy of a layer directly above it (one edit per document).
 
     Returns (doc_id, layer_key, new_idx, layer_id, is_copy) for affected
-    documents, the copies as (doc_id, src_key, new_key), and outcomes."""
+    documents, the copies as (doc_id, src_key, new_key, new_idx), and outcomes."""
     e = first_per_doc(edits_of(edits, "duplicate")).join(layer_counts(layers), "doc_id", "left")
     e = e.join(_existing(layers, "layer_key"), ["doc_id", "layer_idx"], "left")
     ok = F.col("_first") & F.coalesce("_exists", F.lit(False))
@@ -324,7 +325,8 @@ def duplicate_layers(edits: DataFrame, layers: DataFrame) -> tuple[DataFrame, Da
         .alias("new_idx"), "layer_id", F.lit(False).alias("is_copy"))
     copies = a.select("doc_id", F.col("_new_key").alias("layer_key"), (F.col("_src_idx") + 1).alias("new_idx"),
                       F.lit(-1).alias("layer_id"), F.lit(True).alias("is_copy"))
-    mapping = a.select("doc_id", F.col("_src_key").alias("src_key"), F.col("_new_key").alias("new_key"))
+    mapping = a.select("doc_id", F.col("_src_key").alias("src_key"), F.col("_new_key").alias("new_key"),
+                       (F.col("_src_idx") + 1).alias("new_idx"))
     return shifted.unionByName(copies), mapping, outcomes
 
 
@@ -341,6 +343,14 @@ def copy_child_rows(df: DataFrame, mapping: DataFrame) -> DataFrame:
     return j.withColumn("doc_id", F.col("_dd")).withColumn("layer_key", F.col("_nk")).select(*df.columns)
 
 
+def copied_layers(layers: DataFrame, copies: DataFrame) -> DataFrame:
+    """Layer rows of ``copies`` (as in ``copy_child_rows``, with new_idx),
+    without an id of their own yet."""
+    at = copies.select("doc_id", F.col("new_key").alias("layer_key"), F.col("new_idx").alias("_at"))
+    return copy_child_rows(layers, copies).join(at, ["doc_id", "layer_key"]).withColumns(
+        {"layer_idx": F.col("_at").cast("int"), "layer_id": F.lit(-1)}).select(*layers.columns)
+
+
 def _insert_position(to: Column, n: Column) -> Column:
     return F.when(to < 0, n).otherwise(to)
 
@@ -440,51 +450,96 @@ def new_layer_rows(accepted: DataFrame, layers_schema_df: DataFrame) -> DataFram
 
 
 # Jobs over a corpus folder ---------------------------------------------------
+#
+# Each writes the tables that it changes, and its report, to ``out`` or to a
+# new folder in shared storage, and returns the report.
+
+CHILD_TABLES = (PLANES, TEXTS, BLOCKS)
+
+
+def _edit_fields(spark: SparkSession, root: str, out: str | None, edit, apply) -> DataFrame:
+    version, layers = NewVersion(spark, edit.__name__, out), read_table(spark, root, LAYERS)
+    report = version.write("report", edit(read_edits(spark, root), layers))
+    version.write(LAYERS, apply(layers, report))
+    return report
+
+
+def rename_layers_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _edit_fields(spark, root, out, rename_layers, apply_renames)
+
 
-def rename_layers_job(spark: SparkSession, root: str) -> DataFrame:
-    return rename_layers(read_edits(spark, root), read_table(spark, root, LAYERS))
+def update_layer_properties_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _edit_fields(spark, root, out, update_layer_properties, apply_property_updates)
 
 
-def update_layer_properties_job(spark: SparkSession, root: str) -> DataFrame:
-    return update_layer_properties(read_edits(spark, root), read_table(spark, root, LAYERS))
+def set_blend_modes_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _edit_fields(spark, root, out, set_blend_modes, apply_blend_modes)
 
 
-def set_blend_modes_job(spark: SparkSession, root: str) -> DataFrame:
-    return set_blend_modes(read_edits(spark, root), read_table(spark, root, LAYERS))
+def update_masks_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _edit_fields(spark, root, out, update_masks, apply_mask_updates)
 
 
-def update_masks_job(spark: SparkSession, root: str) -> DataFrame:
-    return update_masks(read_edits(spark, root), read_table(spark, root, LAYERS))
+def _reorder(spark: SparkSession, root: str, out: str | None, move) -> DataFrame:
+    version, layers = NewVersion(spark, move.__name__, out), read_table(spark, root, LAYERS)
+    moved, outcomes = move(read_edits(spark, root), layers)
+    report = version.write("report", moved)
+    version.write("outcomes", outcomes)
+    version.write(LAYERS, reindex(layers, report))
+    return report
 
 
-def move_layers_job(spark: SparkSession, root: str) -> DataFrame:
-    return move_layers(read_edits(spark, root), read_table(spark, root, LAYERS))[0]
+def move_layers_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _reorder(spark, root, out, move_layers)
 
 
-def move_layer_ranges_job(spark: SparkSession, root: str) -> DataFrame:
-    return move_layer_ranges(read_edits(spark, root), read_table(spark, root, LAYERS))[0]
+def move_layer_ranges_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _reorder(spark, root, out, move_layer_ranges)
 
 
-def move_siblings_job(spark: SparkSession, root: str) -> DataFrame:
-    return move_siblings(read_edits(spark, root), read_table(spark, root, LAYERS))[0]
+def move_siblings_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    version, layers = NewVersion(spark, "move_siblings", out), read_table(spark, root, LAYERS)
+    result, moved = move_siblings(read_edits(spark, root), layers)
+    version.write(LAYERS, reindex(layers, moved))
+    return version.write("report", result)
 
 
-def delete_layers_job(spark: SparkSession, root: str) -> DataFrame:
-    return delete_layers(read_edits(spark, root), read_table(spark, root, LAYERS))[0]
+def delete_layers_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    version, layers = NewVersion(spark, "delete_layers", out), read_table(spark, root, LAYERS)
+    edits = read_edits(spark, root)
+    remaining, outcomes = delete_layers(edits, layers)
+    report = version.write("report", remaining)
+    version.write("outcomes", outcomes)
+    deleted = layers.join(edits_of(edits, "delete"), ["doc_id", "layer_idx"], "left_semi")
+    tables = {LAYERS: reindex(layers, report)} | {name: read_table(spark, root, name) for name in CHILD_TABLES}
+    for name, df in drop_layers(tables, deleted).items():
+        version.write(name, df)
+    return report
 
 
-def duplicate_layers_job(spark: SparkSession, root: str) -> DataFrame:
-    return duplicate_layers(read_edits(spark, root), read_table(spark, root, LAYERS))[0]
+def _write_copies(version: NewVersion, root: str, kept: DataFrame, layers: DataFrame, copies: DataFrame) -> None:
+    version.write(LAYERS, kept.unionByName(copied_layers(layers, copies)))
+    for name in CHILD_TABLES:
+        df = read_table(version.spark, root, name)
+        version.write(name, df.unionByName(copy_child_rows(df, copies)))
 
 
-def copy_layers_job(spark: SparkSession, root: str) -> DataFrame:
-    return copy_layers(read_edits(spark, root), read_table(spark, root, DOCS),
-                       read_table(spark, root, LAYERS))[0]
+def duplicate_layers_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    version, layers = NewVersion(spark, "duplicate_layers", out), read_table(spark, root, LAYERS)
+    result, copies, outcomes = duplicate_layers(read_edits(spark, root), layers)
+    report = version.write("report", result)
+    version.write("outcomes", outcomes)
+    _write_copies(version, root, reindex(layers, report), layers, version.write("copies", copies))
+    return report
 
 
-def add_layers_job(spark: SparkSession, root: str) -> DataFrame:
-    return add_layers(read_edits(spark, root), read_table(spark, root, DOCS),
-                      read_table(spark, root, LAYERS))[0]
+def copy_layers_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    version, layers = NewVersion(spark, "copy_layers", out), read_table(spark, root, LAYERS)
+    result, copies, outcomes = copy_layers(read_edits(spark, root), read_table(spark, root, DOCS), layers)
+    version.write("outcomes", outcomes)
+    copies = version.write("copies", copies)
+    _write_copies(version, root, insert_shift(layers, copies), layers, copies)
+    return version.write("report", result)
 
 
 # Sequential replay -------------------------------------------------------------
@@ -503,5 +558,5 @@ def replay_move_edits(edits: DataFrame, layers: DataFrame) -> tuple[DataFrame, D
         "doc_id", "layer_key", "old_idx", "new_idx", "applied"), outcomes
 
 
-def replay_move_edits_job(spark: SparkSession, root: str) -> DataFrame:
-    return replay_move_edits(read_edits(spark, root), read_table(spark, root, LAYERS))[0]
+def replay_move_edits_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _reorder(spark, root, out, replay_move_edits)

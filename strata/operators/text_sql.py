@@ -83,3 +83,10 @@ arr AS (SELECT doc_id, layer_idx, list(v ORDER BY i) AS js FROM f GROUP BY ALL)
 SELECT lay.doc_id, lay.layer_idx,
        CASE WHEN lay.is_text THEN coalesce(arr.js, []::INT[]) END AS justifications, lay.rejected
 FROM lay LEFT JOIN arr USING (doc_id, layer_idx)"""
+
+TRANSLATION_UNITS_SQL = """
+WITH p AS (SELECT doc_id, layer_idx, unnest(string_split(text, chr(13))) AS paragraph
+           FROM layer_texts JOIN doc_layers USING (doc_id, layer_key) WHERE layer_type = 5)
+SELECT paragraph, count(*) AS uses, count(DISTINCT (doc_id, layer_idx)) AS n_layers, count(DISTINCT doc_id) AS n_docs,
+       min(doc_id) AS first_doc_id, arg_min(layer_idx, (doc_id, layer_idx)) AS first_layer_idx
+FROM p WHERE regexp_matches(paragraph, '[^\\s\\x0B\\x{85}\\p{Z}]') GROUP BY paragraph"""

@@ -83,8 +83,23 @@ def materialize(df, label: str):
     return spark.read.parquet(path), path
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote (see ``materialize``)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and ``path`` as it names it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def publish(df, path: str) -> None:
+    """Write ``df`` as the table at ``path``, where it appears whole or not at
+    all.  A table that an earlier run finished stays as it is, so that a
+    restart neither repeats nor replaces rows."""
+    import uuid
+    spark = df.sparkSession
+    fs, target = file_system(spark, path)
+    if fs.exists(target):
+        return
+    folder, name = os.path.split(path.rstrip("/"))
+    aside = os.path.join(folder, f".{name}-{uuid.uuid4().hex}")
+    df.write.parquet(aside)
+    if not fs.rename(file_system(spark, aside)[1], target):
+        raise OSError(f"cannot move {aside} to {path}")

@@ -7,9 +7,12 @@ DataFrames so that Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.session import checkpoint_dir
+
 # Corpus tables as ingest leaves them, plus the request tables jobs consume.
 DOCS = "image_docs"
 LAYERS = "doc_layers"
@@ -22,6 +25,7 @@ REFS = "asset_refs"
 EDITS = "layer_edits"
 GEOMETRY_EDITS = "text_geometry_edits"
 FILES = "doc_files"
+CATALOG = "asset_catalog"
 
 CORPUS_TABLES = (DOCS, LAYERS, PLANES, TEXTS, BLOCKS, RESOURCES, COMPS)
 
@@ -39,11 +43,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_edits(spark: SparkSession, root: str) -> DataFrame:
-    """The edit log with resent rows removed (rows sharing an edit_id are copies)."""
-    return unique_edits(read_table(spark, root, EDITS))
+    """The edit log as stored.  Editors pick their actions first and then drop
+    resent rows, so that other edits and their pixels are never shuffled."""
+    return read_table(spark, root, EDITS)
 
 
 def unique_edits(edits: DataFrame) -> DataFrame:
+    """Edits without resent rows (rows sharing an edit_id are copies)."""
     return edits.dropDuplicates(["edit_id"])
 
 
@@ -96,19 +102,34 @@ class Corpus:
     def comps(self) -> DataFrame:
         return self.table(COMPS)
 
-    def write(self, out: str, mode: str = "overwrite") -> None:
-        """Write every table as Parquet, clustered by doc_id for lookups."""
+    def write(self, out: str) -> None:
+        """Write every table as Parquet to a new folder, clustered by doc_id for lookups."""
         for name in CORPUS_TABLES if self.root else tuple(self._tables):
-            write_keyed(self.table(name), os.path.join(out, name), mode=mode)
+            keyed(self.table(name)).write.parquet(os.path.join(out, name))
 
 
-def write_keyed(df: DataFrame, path: str, mode: str = "overwrite", key: str = "doc_id") -> None:
-    """Write ``df`` range-partitioned and sorted by ``key``.
+def keyed(df: DataFrame) -> DataFrame:
+    """``df`` range-partitioned and sorted by doc_id.
 
-    Each output file then covers a narrow key range, so Parquet min/max
+    Each file written from it covers a narrow key range, so Parquet min/max
     statistics let a lookup by doc_id skip most files and row groups.
     """
-    if key in df.columns:
-        df = df.repartitionByRange(key).sortWithinPartitions(key)
-    df.write.mode(mode).parquet(path)
+    return df.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+
+
+class NewVersion:
+    """A folder that takes what a job writes: the tables that it changed, and
+    its reports.  Without ``out`` it is a new one in shared storage."""
+
+    def __init__(self, spark: SparkSession, label: str, out: str | None = None):
+        self.spark = spark
+        self.folder = out or f"{checkpoint_dir(spark)}/corpora/{label}-{uuid.uuid4().hex}"
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table and return it as stored.  Tables for lookups are
+        clustered by document, but for those that carry bytes: that would
+        shuffle all of them."""
+        path = os.path.join(self.folder, name)
+        (keyed(df) if name in (DOCS, LAYERS, TEXTS, CATALOG) else df).write.parquet(path)
+        return self.spark.read.parquet(path)
 

@@ -13,6 +13,7 @@ from strata.functions.columns import bit_set
 from strata.operators import references
 from strata.operators.catalog import asset_catalog, id_winners
 from strata.operators.edits import clamp_byte
+from strata.session import file_system, materialize
 from strata.sources import files
 from strata.sources.corpus import DOCS, EDITS, FILES, LAYERS, REFS, read_table
 from strata.streaming.tables import (VersionedTable, read_batches, stream_root, table_stream,
@@ -120,13 +121,8 @@ def reference_check_stream(spark: SparkSession, root: str) -> DataFrame:
     base = stream_root(spark, "reference_check_stream", root)
     layers = read_table(spark, root, LAYERS)
     # the current catalog and id index, written once per run and read by every batch
-    static = os.path.join(base, "static")
-    asset_catalog(layers).select("doc_id", "dir", "leaf", "layer_idx").write.mode("overwrite") \
-        .parquet(os.path.join(static, "catalog"))
-    id_winners(layers.select("doc_id", "layer_idx", "layer_type", "layer_id")).write.mode("overwrite") \
-        .parquet(os.path.join(static, "ids"))
-    catalog = spark.read.parquet(os.path.join(static, "catalog"))
-    ids = spark.read.parquet(os.path.join(static, "ids"))
+    catalog, _ = materialize(asset_catalog(layers).select("doc_id", "dir", "leaf", "layer_idx"), "stream-catalog")
+    ids, _ = materialize(id_winners(layers.select("doc_id", "layer_idx", "layer_type", "layer_id")), "stream-ids")
     docs = read_table(spark, root, DOCS).select("doc_id", "doc_name")
     out = os.path.join(base, "status")
     run_reference_check(table_stream(spark, root, REFS).select("ref_id", "uri"), docs, catalog, ids, out,
@@ -144,7 +140,8 @@ _INGEST_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructFi
 
 def run_file_ingest(file_stream: DataFrame, out: str, checkpoint: str, folder: str | None = None) -> None:
     """Ingest arriving files: per batch, write the summary and the corpus
-    tables below ``out/batch_id=<n>`` (a replayed batch overwrites its own).
+    tables as partition ``batch_id=<n>`` of tables that all batches share (a
+    replayed batch keeps what it finished before).
 
     Spark's file sources never emit zero-length files; with ``folder`` each
     batch also lists the folder's empty files not reported by an earlier
@@ -159,8 +156,8 @@ def run_file_ingest(file_stream: DataFrame, out: str, checkpoint: str, folder: s
                 seen = spark.read.parquet(summary).filter(F.col("batch_id") < batch_id).select("path")
                 new_empty = new_empty.join(seen, "path", "left_anti")
             batch = batch.unionByName(new_empty)
-        write_batch_partition(files.ingest_files(batch), summary, batch_id)
-        files.ingest_to_corpus(batch, os.path.join(out, "corpus", f"batch_id={batch_id}"))
+        written = files.ingest_to_corpus(batch, os.path.join(out, "corpus"), f"batch_id={batch_id}")
+        write_batch_partition(files.file_summary(spark.read.parquet(written[files.PARSED])), summary, batch_id)
 
     q = (file_stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -168,9 +165,8 @@ def run_file_ingest(file_stream: DataFrame, out: str, checkpoint: str, folder: s
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = file_system(spark, path)
+    return fs.exists(p)
 
 
 def ingest_files_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import checkpoint_dir
+from strata.session import checkpoint_dir, file_system, publish
 from strata.sources.corpus import table_path
 
 
@@ -49,25 +49,19 @@ def file_stream(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
             .select("path", F.col("modificationTime").alias("modified_at"), "length", "content"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 class VersionedTable:
     """A table rewritten whole per batch as ``v=<batch_id>`` folders.
 
     Readers take the highest committed version.  A batch replayed after a
-    failure rewrites its own version from the version before it, so the
-    outcome is the same as a single run.
+    failure builds its version from the version before it, unless that was
+    finished, so the outcome is the same as a single run.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
     def versions(self) -> list[int]:
-        fs, p = _fs(self.spark, self.path)
+        fs, p = file_system(self.spark, self.path)
         if not fs.exists(p):
             return []
         out = []
@@ -85,17 +79,17 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.path}/v={vs[-1]}")
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        publish(df, f"{self.path}/v={version}")
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Append-style output: each micro-batch owns ``batch_id=<n>``, which a
-    replay overwrites."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    replay keeps if it was finished."""
+    publish(df, f"{path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop("batch_id")

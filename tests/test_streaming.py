@@ -4,7 +4,7 @@ import tempfile
 
 from strata.operators.catalog import asset_catalog, id_winners
 from strata.operators.references import check_references
-from strata.sources.corpus import DOCS, EDITS, LAYERS, REFS, read_table
+from strata.sources.corpus import DOCS, EDITS, LAYERS, REFS, Corpus, read_table
 from strata.streaming import jobs
 from strata.streaming.tables import VersionedTable
 
@@ -74,3 +74,8 @@ def test_file_stream_from_folder_and_rerun(spark):
     got = sorted((os.path.basename(r.path), r.status, r.width)
                  for r in read_batches(spark, os.path.join(out, "summary"), jobs._INGEST_SCHEMA).collect())
     assert got == [("a.psd", "loaded", 2), ("b.psd", "loaded", 3), ("c.psd", "error", None)]
+    # all batches end up in the same corpus tables
+    corpus = Corpus(spark, os.path.join(out, "corpus"))
+    assert sorted(r.width for r in corpus.docs.collect()) == [2, 3]
+    assert corpus.planes.count() == 6
+    assert spark.read.parquet(os.path.join(out, "corpus", "errors")).count() == 1
