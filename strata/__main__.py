@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import sys
 
-from strata.operators import (apply, assets, catalog, checks, comps, descriptors, edits, metadata, pixel_edits, rasters,
-                              references, text, text_edits, validate)
+from strata.operators import (apply, assets, broken_references, catalog, checks, comps, descriptors, edits, metadata,
+                              pixel_edits, rasters, references, text, text_edits, validate)
 from strata.session import build_session
 from strata.sources import files, round_trip, writer
 from strata.streaming import jobs as streams
 
 JOBS = {
     "round_trip_documents": round_trip.round_trip_documents_job,
+    "references_broken_by_edits": broken_references.references_broken_by_edits_job,
     "incoming_assets": assets.incoming_assets_job, "build_asset_bundle": assets.build_asset_bundle_job,
     "translation_units": text.translation_units_job, "draw_list": comps.draw_list_job,
     "asset_catalog": catalog.asset_catalog_job, "group_spans": catalog.group_spans_job,
