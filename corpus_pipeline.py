@@ -35,10 +35,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share.  A document with no other
-    lines is a copy, not boilerplate: it stays whole for the next stage."""
+    """Drop lines that ten or more documents share, and documents that held
+    nothing else.  Copies of one text stay whole for the next stage."""
     _bounded(spark)
-    return _with_text(drop_shared_lines(docs, keep=["lang", "source"], copies=True), docs.columns)
+    left = drop_shared_lines(docs, keep=["lang", "source"], copies=True)
+    return _with_text(left.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.session import materialize
 
-from .words import SPACES, alphabet, buffer, byte_hashes, carry, mix, signed, text_slices, unsigned
+from .words import SPACES, alphabet, buffer, byte_hashes, carry, mix, pack, range_hashes, signed, text_slices, unsigned
 
 MIN_DOCUMENTS = 10
 SHARD_LINES = 250_000     # lines in one index, about 8 MB
@@ -60,23 +60,34 @@ def split_lines(texts: pa.Array) -> Lines:
     return Lines(start, end, first, byte_hashes(_PLAIN.fold[data], begin, stop), blank)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text"):
-        lines = split_lines(batch.column(0))
-        text = np.repeat(np.arange(batch.num_rows), np.diff(lines.first))[~lines.blank]
-        key = lines.key[~lines.blank]
-        order = np.lexsort((text, key))
-        key, text = key[order], text[order]
-        new = np.ones(len(key), dtype=bool)
-        new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
-        key, counts = np.unique(key[new], return_counts=True)
-        yield pa.record_batch({"key": signed(key), "documents": pa.array(counts.astype(np.int64))})
+def _text_keys(lines: Lines) -> np.ndarray:
+    """One key for each text, from the keys of its lines that are not blank."""
+    first = np.concatenate([[0], np.cumsum(~lines.blank)])[lines.first]
+    return range_hashes(lines.key[~lines.blank], first[:-1], first[1:])
 
 
-def line_counts(documents: DataFrame, text: str = "text") -> DataFrame:
-    """In how many documents each line key occurs: ``key``, ``documents``."""
-    return (documents.select(F.col(text).alias("text")).mapInArrow(_count, "key long, documents long")
-            .groupBy("key").agg(F.sum("documents").alias("documents")))
+def _count(copies: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            lines = split_lines(batch.column(0))
+            text = np.repeat(np.arange(batch.num_rows), np.diff(lines.first))[~lines.blank]
+            key = lines.key[~lines.blank]
+            order = np.lexsort((text, key))
+            key, text = key[order], text[order]
+            new = np.ones(len(key), dtype=bool)
+            new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
+            for whole, keys in enumerate([key[new], _text_keys(lines)] if copies else [key[new]]):
+                keys, counts = np.unique(keys, return_counts=True)
+                yield pa.record_batch({"key": signed(keys), "documents": pa.array(counts.astype(np.int64)),
+                                       "whole": pa.array(np.full(len(keys), bool(whole)))})
+    return run
+
+
+def line_counts(documents: DataFrame, text: str = "text", copies: bool = False) -> DataFrame:
+    """In how many documents each line key occurs: ``key``, ``documents``.  With
+    ``copies`` also how many documents have each text key (``whole``)."""
+    return (documents.select(F.col(text).alias("text")).mapInArrow(_count(copies), "key long, documents long, whole boolean")
+            .groupBy("key").agg(F.sum("documents").alias("documents"), F.max("whole").alias("whole")))
 
 
 class LineIndex:
@@ -121,20 +132,30 @@ class LineIndex:
         return np.where(self.fingerprints[number] == keys, self.counts[number], 0)
 
 
-def _drop(indexes, shards: int, again: bool, copies: bool):
-    """One look-up pass.  A later pass adds to what the earlier ones dropped."""
+def _look_up(indexes, shards: int, again: bool, last: bool, copies: bool):
+    """One look-up pass.  It marks lines, and texts that repeat; the last pass
+    knows all marks and drops the lines."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            texts = batch.column(1)
+            texts, more = batch.column(1), batch.schema.names[4 if again else 2:]
             lines = split_lines(texts)
-            shard = lines.key % np.uint64(shards)
-            drop = np.zeros(len(lines.key), dtype=bool)
+            drop, copied = np.zeros(len(lines.key), dtype=bool), np.zeros(len(texts), dtype=bool)
+            if again:
+                drop, copied = buffer(batch.column(2))[0].astype(bool), np.array(batch.column(3)).astype(bool)
+            whole = _text_keys(lines) if copies else np.zeros(0, dtype=np.uint64)
+            shard, whole_shard = lines.key % np.uint64(shards), whole % np.uint64(shards)
             for number, index in indexes.value.items():
                 held = np.flatnonzero((shard == np.uint64(number)) & ~lines.blank)
                 drop[held] = index.lookup(lines.key[held]) > 0
+                held = np.flatnonzero(whole_shard == np.uint64(number))
+                copied[held] = index.lookup(whole[held]) > 0
+            if not last:
+                yield pa.record_batch([batch.column(0), texts, pack(drop.view(np.uint8), lines.first), pa.array(copied),
+                                       *map(batch.column, more)], names=["doc_id", "text", "marks", "copied", *more])
+                continue
             if copies:
                 rest = np.add.reduceat((~drop & ~lines.blank).astype(np.int64), lines.first[:-1])
-                drop &= np.repeat(rest > 0, np.diff(lines.first))
+                drop &= np.repeat((rest > 0) | ~copied, np.diff(lines.first))
             total, dropped = np.diff(lines.first), np.add.reduceat(drop.astype(np.int64), lines.first[:-1])
             if dropped.any():
                 data, out = buffer(texts)[0].tobytes(), texts.to_pylist()
@@ -142,9 +163,6 @@ def _drop(indexes, shards: int, again: bool, copies: bool):
                     own = range(lines.first[i], lines.first[i + 1])
                     out[i] = b"\n".join(data[lines.start[j]:lines.end[j]] for j in own if not drop[j]).decode()
                 texts = pa.array(out, pa.string())
-            if again:
-                total, dropped = np.asarray(batch.column(2)), dropped + np.asarray(batch.column(3))
-            more = batch.schema.names[4 if again else 2:]
             yield pa.record_batch([batch.column(0), texts, pa.array(total), pa.array(dropped), *map(batch.column, more)],
                                   names=["doc_id", "text", "n_lines", "n_dropped", *more])
     return run
@@ -166,11 +184,12 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
 
     Returns ``doc_id``, ``text`` (the lines left, joined by line feeds),
     ``n_lines`` before dropping, ``n_dropped``, and the columns ``keep``.  With ``copies``,
-    documents without any other line stay whole: they are copies of each other
-    and no boilerplate.  Tasks hold the indexes of a few shards at a time; more
+    documents without any other line stay whole if another document has the same
+    lines: they are copies of each other and no boilerplate.  Tasks hold the indexes of a few shards at a time; more
     frequent lines mean more passes."""
     spark = documents.sparkSession
-    frequent, _ = materialize(line_counts(documents, text).where(F.col("documents") >= min_documents), "lines")
+    frequent, _ = materialize(line_counts(documents, text, copies).where(
+        F.col("documents") >= F.when(F.col("whole"), 2).otherwise(min_documents)).select("key", "documents"), "lines")
     shards = max(1, -(-frequent.count() // shard_lines))
     # Spark's longs are signed: for keys below 0, add 2^64 mod shards.
     shard = F.pmod(F.pmod("key", F.lit(shards)) + F.when(F.col("key") < 0, (1 << 64) % shards).otherwise(0),
@@ -178,13 +197,15 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     indexes, _ = materialize(frequent.withColumn("shard", shard).groupBy("shard")
                              .applyInArrow(_shard_index(shards), "shard long, index binary"), "line-indexes")
     out = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *keep)
-    schema = carry(documents, keep, "doc_id long, text string, n_lines long, n_dropped long")
     for at in range(0, shards, SHARDS_AT_ONCE):
         if at:
-            out, _ = materialize(out, "lines-dropped")
+            out, _ = materialize(out, "lines-marked")
+        last = at + SHARDS_AT_ONCE >= shards
         rows = indexes.where(F.col("shard").between(at, at + SHARDS_AT_ONCE - 1)).collect()
         held = spark.sparkContext.broadcast({row["shard"]: pickle.loads(row["index"]) for row in rows})
-        out = out.mapInArrow(_drop(held, shards, at > 0, copies), schema)
+        own = "n_lines long, n_dropped long" if last else "marks binary, copied boolean"
+        out = out.mapInArrow(_look_up(held, shards, at > 0, last, copies),
+                             carry(documents, keep, f"doc_id long, text string, {own}"))
     return out
 
 

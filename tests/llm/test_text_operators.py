@@ -92,6 +92,16 @@ def test_drop_shared_lines(spark, documents, texts, shard_lines):
         assert got[i]["n_words"] == 2
 
 
+@pytest.mark.parametrize("shard_lines", [250_000, 1])
+def test_copies_stay_whole(spark, shard_lines):
+    # Made-up pages: copies of one text, pages with a line of their own, and a lone page of menu lines.
+    shared = [f"line {i}" for i in range(20)]
+    texts = ["\n".join(shared)] * 4 + [f"{shared[0]}\n\n{shared[1]}\nown {i}" for i in range(3)] + ["\n".join(shared[:3])]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in drop_shared_lines(documents, 4, copies=True, shard_lines=shard_lines).collect()}
+    assert got == dict(enumerate(texts[:4] + [f"\nown {i}" for i in range(3)] + [""]))
+
+
 @pytest.mark.parametrize("block", [1 << 20, 60])
 def test_find_benchmark(spark, documents, texts, block):
     items = [(1, texts[5]), (2, " ".join(WORDS[3:5])), (10, None), (11, "..."), (None, "w7 w8"),
