@@ -4,6 +4,7 @@ made up for the tests."""
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm import pseudo_likelihood as likelihood
@@ -87,6 +88,19 @@ def test_quality_on_labelled_documents(spark, sf001):
     assert classify(made, labels.limit(0)).where("keep").count() == 3
 
 
+def test_quality_limits_hold_for_all_trusted_documents(spark):
+    # Made-up texts: one language is rare among the trusted documents.
+    rows = [(i, "aa", " ".join(str((i * j * j) % 97) for j in range(1, 60))) for i in range(300)]
+    rows += [(1000 + i, "bb", "abcd " * 50) for i in range(3)]
+    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    labels = documents.select("doc_id", F.lit(1).alias("quality"))
+    got = classify(documents, labels, limit=20, quantile=1.0).collect()
+    for lang in ("aa", "bb"):
+        own = [r for r in got if r["lang"] == lang]
+        assert all(r["keep"] for r in own)
+        assert {r["most"] for r in own} != {r["most"] for r in got if r["lang"] != lang}
+
+
 def test_network_gradients_and_fit():
     random = np.random.default_rng(1)
     numbers, at, flat = random.integers(0, 1024, 200).astype(np.int32), np.arange(2, 150), likelihood.first_weights()
