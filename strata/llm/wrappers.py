@@ -96,28 +96,26 @@ def read_page(html: str) -> Page:
     return page
 
 
+def _name(symbol: str) -> str:
+    return symbol.partition(".")[0]
+
+
 def article_element(page: Page) -> str:
-    """The tag of the element that holds the article: ``article`` or ``main``
-    if the page has one, else the innermost with most of the text."""
-    mass: Counter = Counter()
+    """The name of the elements that hold the article: ``article`` or ``main``
+    if the page has text in one.  Otherwise none, and the article is all that is
+    no aside."""
+    found: set[str] = set()
     open_: list[str] = []
-    for symbol, text, aside in zip(*page):
+    for symbol, aside in zip(page.symbols, page.aside):
         if symbol == TEXT:
             if not aside:
-                for one in set(open_):
-                    mass[one] += len(text)
+                found.update(open_)
         elif symbol.startswith("/"):
-            while open_ and open_.pop() != symbol[1:]:
+            while open_ and open_.pop() != _name(symbol[1:]):
                 pass
-        elif symbol.partition(".")[0] not in LOOSE:
-            open_.append(symbol)
-    for name in ("article", "main"):
-        best = [one for one in mass if one.partition(".")[0] == name]
-        if best:
-            return max(best, key=lambda one: mass[one])
-    most = max(mass.values(), default=0)
-    inner = [one for one in mass if mass[one] >= 0.7 * most]     # outer elements come first
-    return inner[-1] if inner else ""
+        elif _name(symbol) not in LOOSE:
+            open_.append(_name(symbol))
+    return next((name for name in ("article", "main") if name in found), "")
 
 
 # A node is a tag or slot, or a tuple of a mark ("+" repeated, "?" optional) and nodes.
@@ -175,7 +173,8 @@ def align(wrapper: list, page: list) -> list:
 
 
 class Wrapper(NamedTuple):
-    """The expression over one character per tag, and the article's tag."""
+    """The expression over one character per tag, and the name of the article's
+    elements."""
 
     article: str
     letters: dict[str, str]
@@ -193,6 +192,10 @@ def _expression(nodes, letters: dict[str, str]) -> str:
     return "".join(parts)
 
 
+def _holds(node, name: str) -> bool:
+    return _name(node) == name if isinstance(node, str) else any(_holds(one, name) for one in node[1:])
+
+
 def infer(pages: list[str]) -> str:
     """The wrapper of some pages of one site, as text."""
     read = [page for page in map(read_page, pages) if page.symbols]
@@ -202,12 +205,13 @@ def infer(pages: list[str]) -> str:
         nodes = fold(page.symbols)
         wrapper = align(wrapper, nodes) if wrapper else nodes
     letters: dict[str, str] = {}
-    if article in wrapper and "/" + article in wrapper:
-        begin, end = wrapper.index(article), len(wrapper) - wrapper[::-1].index("/" + article)
+    begin, end = _span([node if isinstance(node, str) else "" for node in wrapper], article)
+    outside = wrapper[:begin] + wrapper[end:]
+    if article and begin < end and not any(_holds(node, article) for node in outside):
         parts = [_expression(part, letters) for part in (wrapper[:begin], wrapper[begin:end], wrapper[end:])]
         pattern = "{}(?P<article>{}){}".format(*parts)
     else:
-        pattern = _expression(wrapper, letters)     # it stands inside a group, or never ends
+        pattern = _expression(wrapper, letters)     # some stand inside a group, or there are none
     return json.dumps({"article": article, "letters": letters, "pattern": pattern})
 
 
@@ -219,8 +223,9 @@ def load(text: str) -> Wrapper:
 
 
 def extract(html: str, wrapper: Wrapper) -> str:
-    """The article's text.  A page that the expression does not describe is cut
-    at the article's element alone; one without it gives all that is no aside."""
+    """The article's text, from its first element to the end of its last.  A page
+    that the expression does not describe is cut at these elements alone; one
+    without them gives all that is no aside."""
     page = read_page(html)
     if not page.symbols:
         return ""
@@ -228,18 +233,16 @@ def extract(html: str, wrapper: Wrapper) -> str:
     if found and "article" in found.groupdict():
         begin, end = found.span("article")
     else:
-        article = wrapper.article if wrapper.article in page.symbols else article_element(page)
-        begin, end = _element(page.symbols, article)
+        begin, end = _span(page.symbols, article_element(page))
+        if begin == end:
+            begin, end = 0, len(page.symbols)
     return " ".join(text for text, aside in zip(page.texts[begin:end], page.aside[begin:end]) if text and not aside)
 
 
-def _element(symbols: list[str], tag: str) -> tuple[int, int]:
-    """Where the first element of that tag begins and ends."""
-    if tag not in symbols:
-        return 0, len(symbols)
-    begin, depth = symbols.index(tag), 0
-    for at in range(begin, len(symbols)):
-        depth += (symbols[at] == tag) - (symbols[at] == "/" + tag)
-        if not depth:
-            return begin, at + 1
-    return begin, len(symbols)
+def _span(symbols: list[str], name: str) -> tuple[int, int]:
+    """Where the first element of that name begins and the last one ends."""
+    begins = [at for at, symbol in enumerate(symbols) if name and _name(symbol) == name]
+    ends = [at for at, symbol in enumerate(symbols) if name and _name(symbol) == "/" + name]
+    if not begins:
+        return 0, 0
+    return begins[0], ends[-1] + 1 if len(ends) == len(begins) else len(symbols)     # an end tag may be missing

@@ -14,6 +14,7 @@ from strata.llm.quality import classify
 from strata.llm.token_files import pack_numbers, read_token_files, unpack_numbers, write_token_files
 from strata.llm.tokens import tokenizer_path
 from strata.llm.top_k import top_k
+from strata.llm.wrappers import extract, infer, load
 
 TEXTS = [None, "", "Hello, world. It's 3.5, isn't it?", "Été, H̱i <|endoftext|> <|ENDOFTEXT|>", "a.b, c., ...d,",
          "long words " * 3000, "日本語 テスト。", "Hello, world. It's 3.5, isn't it?"]
@@ -136,3 +137,15 @@ def test_main_text(spark):
     got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == dict(enumerate(want for _, want in cases)) | {10: "", 11: "", 12: "just text", 13: cases[0][1]}
     assert pa.array(list(got.values())).null_count == 0
+
+
+@pytest.mark.parametrize("body, want", [
+    ("<article><p>a</p></article><article><p>b</p></article>", "a b"),
+    ("<article class='x'><p>a</p></article><p>between</p><article class='y'><h2>b</h2></article>", "a between b"),
+    ("<h1>T</h1><section><p>one</p></section><section><p>" + "two " * 30 + "</p></section>", "T one" + " two" * 30),
+    ("<main><h1>T</h1><p>a</p></main><footer>no</footer>", "T a")])
+def test_articles_in_several_elements(body, want):
+    page = f"<html><body><nav>Home</nav>{body}</body></html>"
+    other = "<html><body><nav>Home</nav><article><p>c</p></article></body></html>"
+    for sample in ([page], [page, other], [other, page], [other], []):
+        assert extract(page, load(infer(sample))) == want
