@@ -39,6 +39,8 @@ SHARE = 85                        # per cent of the union
 SEEDS = 8
 LEAST_BLOCK, LARGEST_BLOCK = 32_000, 2_000_000     # shingles that a block holds
 BLOCKS = 8                        # blocks of a family between these sizes
+LARGEST_COUNT = 16_384            # sets that a block holds, however short
+TILE = 1024                       # sets that are compared with as many others at a time
 _WORDS = alphabet(SPACES, lower=True)
 
 
@@ -202,30 +204,48 @@ def linked(sets: list[np.ndarray], share: int) -> np.ndarray:
     shared = count[column] > 1
     number = np.cumsum(count > 1) - 1
     row, column = row[shared], number[column[shared]]
-    order = np.argsort(column, kind="stable")
+    order = np.lexsort((column, row // TILE))
     row, column = row[order], column[order]
-    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    for begin in range(0, int(number[-1]) + 1 if len(number) else 0, 2048):
-        a, b = np.searchsorted(column, [begin, begin + 2048])
-        part = np.zeros((len(sets), 2048), dtype=np.float32)
-        part[row[a:b], column[a:b] - begin] = 1
-        both += part @ part.T
-    link = 100 * both >= share * (size[:, None] + size[None, :] - both)
-    a, b = np.nonzero(np.triu(link, 1)) if len(sets) < 512 else _spanning(link)
-    node, root = stars(a, b)
-    label[node] = root
+    bounds = np.searchsorted(row // TILE, np.arange(-(-len(sets) // TILE) + 1))
+    tiles = [(row[a:b] % TILE, column[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    for i in range(len(tiles)):
+        for j in range(i + 1):
+            x, y = slice(i * TILE, (i + 1) * TILE), slice(j * TILE, (j + 1) * TILE)
+            if label[x].min() == max(label[x].max(), label[y].max()) == label[y].min():
+                continue     # all connected already
+            both = _common(tiles[i], tiles[j], len(size[x]), len(size[y]))
+            label = _connect(label, x, y, 100 * both >= share * (size[x, None] + size[None, y] - both))
     return label
 
 
-def _spanning(link: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Few links that connect what all of them do."""
-    label = np.arange(len(link))
+def _common(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarray], height: int, width: int) -> np.ndarray:
+    """How many shingles each set of one tile shares with each of another."""
+    both = np.zeros((height, width), dtype=np.float32)
+    top = min(int(x[1][-1]), int(y[1][-1])) + 1 if len(x[1]) and len(y[1]) else 0
+
+    def dense(tile: tuple[np.ndarray, np.ndarray], rows: int, begin: int) -> np.ndarray:
+        a, b = np.searchsorted(tile[1], [begin, begin + 2048])
+        part = np.zeros((rows, 2048), dtype=np.float32)
+        part[tile[0][a:b], tile[1][a:b] - begin] = 1
+        return part
+
+    for begin in range(0, top, 2048):
+        part = dense(x, height, begin)
+        both += part @ (part if x is y else dense(y, width, begin)).T
+    return both
+
+
+def _connect(label: np.ndarray, x: slice, y: slice, link: np.ndarray) -> np.ndarray:
+    """Labels after joining what the links between two tiles connect."""
     while True:
-        new = np.array([label[row].min(initial=own) for row, own in zip(link, label)])
-        new = new[new]
-        if np.array_equal(new, label):
-            return np.arange(len(link)), label
-        label = new
+        apart = link & (label[x, None] != label[None, y])
+        found = apart.any(axis=1)
+        if not found.any():
+            return label
+        node, root = stars(label[x][found], label[y][apart.argmax(axis=1)[found]])
+        new = np.arange(len(label))
+        new[node] = root
+        label = new[label]
 
 
 def _compare(share: int):
@@ -271,8 +291,8 @@ def near_duplicates(documents: DataFrame, share: int = SHARE, shingle: int = SHI
         key_filter(families.select(F.col("node").alias("key")), families.count()))
     sets = texts.mapInArrow(_sets(members, shingle), "node long, shingles binary").dropDuplicates(["node"])
     room = F.least(F.greatest(F.col("total") / BLOCKS, F.lit(LEAST_BLOCK)), F.lit(LARGEST_BLOCK))
-    blocks = families.groupBy("family").agg(F.sum("size").alias("total")).select(
-        "family", F.ceil(F.col("total") / room).alias("blocks"))
+    blocks = families.groupBy("family").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("sets")).select(
+        "family", F.ceil(F.greatest(F.col("total") / room, F.col("sets") / LARGEST_COUNT)).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks")
     pairs = (families.join(blocks, "family").select("node", "family", own.alias("own"), "blocks")
              .join(sets, "node")

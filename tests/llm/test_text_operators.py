@@ -2,13 +2,15 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from strata.llm.decontamination import find_benchmark
 from strata.llm.line_dedup import drop_shared_lines
-from strata.llm.near_duplicates import near_duplicates
+from strata.llm.near_duplicates import linked, near_duplicates
 from strata.llm.substring_dedup import cut_repeats
 
 SCHEMA = "doc_id long, text string, key long, n_words long"     # the last two clash with inner names
@@ -102,6 +104,18 @@ def test_copies_stay_whole(spark, shard_lines):
     assert got == dict(enumerate(texts[:4] + [f"\nown {i}" for i in range(3)] + [""]))
 
 
+def test_links_of_many_sets_in_little_memory():
+    random = np.random.default_rng(1)
+    families = [np.sort(random.choice(1 << 40, 20, replace=False)).astype(np.uint64) for _ in range(2000)]
+    sets = [np.delete(families[i % 2000], i // 2000) for i in range(6000)]
+    tracemalloc.start()
+    label = linked(sets, 85)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert label.tolist() == [i % 2000 for i in range(6000)]
+    assert peak < 100 << 20
+
+
 @pytest.mark.parametrize("block", [1 << 20, 60])
 def test_find_benchmark(spark, documents, texts, block):
     items = [(1, texts[5]), (2, " ".join(WORDS[3:5])), (10, None), (11, "..."), (None, "w7 w8"),
