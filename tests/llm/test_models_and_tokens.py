@@ -14,6 +14,7 @@ from strata.llm.quality import classify
 from strata.llm.token_files import pack_numbers, read_token_files, unpack_numbers, write_token_files
 from strata.llm.tokens import tokenizer_path
 from strata.llm.top_k import top_k
+from strata.llm.words import split_words
 from strata.llm.wrappers import extract, infer, load
 
 TEXTS = [None, "", "Hello, world. It's 3.5, isn't it?", "Été, H̱i <|endoftext|> <|ENDOFTEXT|>", "a.b, c., ...d,",
@@ -115,6 +116,43 @@ def test_network_gradients_and_fit():
         assert abs((costs[0] - costs[1]) / 2e-4 - slope[i]) < 1e-5
 
 
+def test_every_word_has_its_own_probability():
+    words = [f"w{i}" for i in range(5000)]
+    uses = np.arange(6000, 1000, -1)
+    hashes = split_words(pa.array([" ".join(words)]), likelihood._WORDS).hash
+    vocabulary = likelihood.Vocabulary(hashes, uses)
+    text = likelihood.padded(pa.array([f"w0 w1 {word} w2 w3" for word in words]), vocabulary)
+    flat = likelihood.first_weights()
+    w, hidden = likelihood.split_weights(flat), text.at[2::5]
+    logs = likelihood.log_probabilities(w, text.numbers, hidden, text.places, vocabulary.shares)
+    # What is left belongs to spelled words and padding.
+    other = np.array([*text.numbers[:2], 0, *text.numbers[5:7]])
+    other[:2], other[3:] = text.numbers[2:4], text.numbers[5:7]
+    for number in (1022, 1023):
+        other[2] = number
+        logs = np.append(logs, likelihood.log_probabilities(w, other, np.array([2])))
+    assert abs(np.exp(logs).sum() - 1) < 1e-3
+    assert len(set(zip(text.numbers[hidden].tolist(), text.places[hidden].tolist()))) == 5000
+    slope = likelihood.gradients(w, text.numbers, hidden, text.places, vocabulary.shares)
+    random = np.random.default_rng(1)
+    for i in random.choice(np.flatnonzero(np.abs(slope) > 1e-4), 20):
+        costs = []
+        for step in (1e-4, -1e-4):
+            moved = flat.astype(np.float64)
+            moved[i] += step
+            costs.append(-likelihood.log_probabilities(likelihood.split_weights(moved), text.numbers, hidden, text.places,
+                                                       vocabulary.shares).mean())
+        assert abs((costs[0] - costs[1]) / 2e-4 - slope[i]) < 1e-5
+
+
+def test_likelihood_tells_rare_words_apart(spark):
+    # Made-up texts: "banana" is spelled like other rare words, the last word has the same letters in an unusual order.
+    rows = [(i, f"red green bana{'na' * (i % 7)} blue white") for i in range(70)] + [(900, "red green nbbnnbab blue white")]
+    got = {r["doc_id"]: r["log_likelihood"] for r in likelihood.score(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] > got[900] + 5
+
+
 def test_likelihood_prefers_usual_order(spark):
     usual = ["red green blue white black " * 20] * 200
     rows = [*enumerate(usual), (900, "blue red black green white " * 20), (901, None), (902, "")]
