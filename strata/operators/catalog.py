@@ -154,10 +154,11 @@ def empty_folders_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_layer_ids_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes the layers table with the new ids and returns these."""
+    """Writes a version of the corpus with the new ids and returns these."""
     version, layers = NewVersion(spark, "assign_layer_ids", out), read_table(spark, root, LAYERS)
     report = version.write("report", assign_layer_ids(layers))
-    version.write(LAYERS, apply_layer_ids(layers, report))
+    version.change(LAYERS, apply_layer_ids(layers.join(report, ["doc_id", "layer_idx"], "left_semi"), report))
+    version.finish(root)
     return report
 
 

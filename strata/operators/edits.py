@@ -24,8 +24,8 @@ from strata.operators.replay import MOVES, replay
 from strata.plans import hierarchy
 from strata.plans.scan import DEFAULT_BLOCK_SIZE, blocked_scan
 from strata.session import materialize
-from strata.sources.corpus import (BLOCKS, DOCS, LAYERS, PLANES, TEXTS, NewVersion, read_edits, read_table,
-                                   unique_edits)
+from strata.sources.corpus import (BLOCKS, DOCS, LAYER_KEY, LAYERS, PLANES, TEXTS, NewVersion, read_edits,
+                                   read_table, unique_edits, with_digest)
 
 # Per-edit outcome table shared by the structural editors.
 OUTCOME_COLUMNS = ["edit_id", "doc_id", "edit_seq", "ok", "reason"]
@@ -227,13 +227,6 @@ def move_layer_ranges(edits: DataFrame, layers: DataFrame) -> tuple[DataFrame, D
     return _move(edits, layers, "move_range")
 
 
-def reindex(layers: DataFrame, moved: DataFrame) -> DataFrame:
-    """Apply (doc_id, layer_key, new_idx) to a layers table."""
-    m = moved.select("doc_id", "layer_key", F.col("new_idx").alias("_new"))
-    return (layers.join(m, ["doc_id", "layer_key"], "left")
-            .withColumn("layer_idx", F.coalesce("_new", "layer_idx")).select(*layers.columns))
-
-
 def move_siblings(edits: DataFrame, layers: DataFrame,
                   block_size: int = DEFAULT_BLOCK_SIZE) -> tuple[DataFrame, DataFrame]:
     """Swap a layer (a folder with its whole span) with its adjacent sibling.
@@ -391,14 +384,11 @@ def copy_layers(edits: DataFrame, docs: DataFrame, layers: DataFrame) -> tuple[D
     return result, copies, outcomes
 
 
-def insert_shift(layers: DataFrame, inserts: DataFrame) -> DataFrame:
-    """Shift layers at or above each document's insert position up by one.
-    ``inserts`` holds (doc_id, new_idx)."""
-    i = inserts.select("doc_id", F.col("new_idx").alias("_at"))
-    return (layers.join(i, "doc_id", "left")
-            .withColumn("layer_idx", F.when(F.col("_at").isNotNull() & (F.col("layer_idx") >= F.col("_at")),
-                                            F.col("layer_idx") + 1).otherwise(F.col("layer_idx")))
-            .select(*layers.columns))
+def shifted_layers(layers: DataFrame, inserts: DataFrame) -> DataFrame:
+    """The layers that inserts (doc_id, new_idx) push up, at their new place."""
+    at = inserts.select("doc_id", F.col("new_idx").alias("_at"))
+    return layers.join(at, "doc_id").filter(F.col("layer_idx") >= F.col("_at")).withColumn(
+        "layer_idx", F.col("layer_idx") + 1).select(*layers.columns)
 
 
 def add_layers(edits: DataFrame, docs: DataFrame, layers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -451,8 +441,8 @@ def new_layer_rows(accepted: DataFrame, layers_schema_df: DataFrame) -> DataFram
 
 # Jobs over a corpus folder ---------------------------------------------------
 #
-# Each writes the tables that it changes, and its report, to ``out`` or to a
-# new folder in shared storage, and returns the report.
+# Each writes a version of the corpus, with the rows that it changed and its
+# report, to ``out`` or to a new folder in shared storage, and returns the report.
 
 CHILD_TABLES = (PLANES, TEXTS, BLOCKS)
 
@@ -460,10 +450,16 @@ CHILD_TABLES = (PLANES, TEXTS, BLOCKS)
 def _edit_fields(spark: SparkSession, root: str, out: str | None, edit, apply) -> DataFrame:
     version, layers = NewVersion(spark, edit.__name__, out), read_table(spark, root, LAYERS)
     report = version.write("report", edit(read_edits(spark, root), layers))
-    version.write(LAYERS, apply(layers, report))
+    version.change(LAYERS, apply(edited_layers(layers, report), report))
+    version.finish(root)
     return report
 
 
+def edited_layers(layers: DataFrame, report: DataFrame) -> DataFrame:
+    """The layers that accepted edits of a report name."""
+    return layers.join(report.filter("ok").select("doc_id", "layer_idx"), ["doc_id", "layer_idx"], "left_semi")
+
+
 def rename_layers_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return _edit_fields(spark, root, out, rename_layers, apply_renames)
 
@@ -480,12 +476,19 @@ def update_masks_job(spark: SparkSession, root: str, out: str | None = None) ->
     return _edit_fields(spark, root, out, update_masks, apply_mask_updates)
 
 
+def moved_layers(layers: DataFrame, report: DataFrame) -> DataFrame:
+    """The layers whose place differs from before, at their new one."""
+    moved = report.filter(F.col("old_idx") != F.col("new_idx")).select(*LAYER_KEY, "new_idx")
+    return layers.join(moved, LAYER_KEY).withColumn("layer_idx", F.col("new_idx")).select(*layers.columns)
+
+
 def _reorder(spark: SparkSession, root: str, out: str | None, move) -> DataFrame:
     version, layers = NewVersion(spark, move.__name__, out), read_table(spark, root, LAYERS)
     moved, outcomes = move(read_edits(spark, root), layers)
     report = version.write("report", moved)
     version.write("outcomes", outcomes)
-    version.write(LAYERS, reindex(layers, report))
+    version.change(LAYERS, moved_layers(layers, report))
+    version.finish(root)
     return report
 
 
@@ -500,8 +503,10 @@ def move_layer_ranges_job(spark: SparkSession, root: str, out: str | None = None
 def move_siblings_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     version, layers = NewVersion(spark, "move_siblings", out), read_table(spark, root, LAYERS)
     result, moved = move_siblings(read_edits(spark, root), layers)
-    version.write(LAYERS, reindex(layers, moved))
-    return version.write("report", result)
+    version.change(LAYERS, moved_layers(layers, moved))
+    report = version.write("report", result)
+    version.finish(root)
+    return report
 
 
 def delete_layers_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -510,18 +515,25 @@ def delete_layers_job(spark: SparkSession, root: str, out: str | None = None) ->
     remaining, outcomes = delete_layers(edits, layers)
     report = version.write("report", remaining)
     version.write("outcomes", outcomes)
-    deleted = layers.join(edits_of(edits, "delete"), ["doc_id", "layer_idx"], "left_semi")
-    tables = {LAYERS: reindex(layers, report)} | {name: read_table(spark, root, name) for name in CHILD_TABLES}
-    for name, df in drop_layers(tables, deleted).items():
-        version.write(name, df)
+    deleted = version.write("deleted", layers.join(edits_of(edits, "delete"), ["doc_id", "layer_idx"], "left_semi")
+                            .select(*LAYER_KEY))
+    version.change(LAYERS, moved_layers(layers, report), gone=deleted)
+    for name in CHILD_TABLES:
+        version.change(name, gone=deleted)
+    version.finish(root)
     return report
 
 
-def _write_copies(version: NewVersion, root: str, kept: DataFrame, layers: DataFrame, copies: DataFrame) -> None:
-    version.write(LAYERS, kept.unionByName(copied_layers(layers, copies)))
-    for name in CHILD_TABLES:
-        df = read_table(version.spark, root, name)
-        version.write(name, df.unionByName(copy_child_rows(df, copies)))
+def write_copies(version: NewVersion, root: str, copies: DataFrame) -> None:
+    """Texts, blocks and planes of copied layers (as in ``copy_child_rows``).  Only
+    the planes' digests meet the copies: a layer's pixels are read and stored
+    once, not once for each document that gets them."""
+    for name in (TEXTS, BLOCKS):
+        version.change(name, copy_child_rows(read_table(version.spark, root, name), copies))
+    source = F.col("src_doc_id" if "src_doc_id" in copies.columns else "doc_id")
+    planes = with_digest(read_table(version.spark, root, PLANES).join(
+        copies.select(source.alias("doc_id"), F.col("src_key").alias("layer_key")), LAYER_KEY, "left_semi"))
+    version.change(PLANES, copy_child_rows(planes.drop("data"), copies), pixels=planes)
 
 
 def duplicate_layers_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -529,7 +541,10 @@ def duplicate_layers_job(spark: SparkSession, root: str, out: str | None = None)
     result, copies, outcomes = duplicate_layers(read_edits(spark, root), layers)
     report = version.write("report", result)
     version.write("outcomes", outcomes)
-    _write_copies(version, root, reindex(layers, report), layers, version.write("copies", copies))
+    copies = version.write("copies", copies)
+    version.change(LAYERS, shifted_layers(layers, copies).unionByName(copied_layers(layers, copies)))
+    write_copies(version, root, copies)
+    version.finish(root)
     return report
 
 
@@ -538,8 +553,11 @@ def copy_layers_job(spark: SparkSession, root: str, out: str | None = None) -> D
     result, copies, outcomes = copy_layers(read_edits(spark, root), read_table(spark, root, DOCS), layers)
     version.write("outcomes", outcomes)
     copies = version.write("copies", copies)
-    _write_copies(version, root, insert_shift(layers, copies), layers, copies)
-    return version.write("report", result)
+    version.change(LAYERS, shifted_layers(layers, copies).unionByName(copied_layers(layers, copies)))
+    write_copies(version, root, copies)
+    report = version.write("report", result)
+    version.finish(root)
+    return report
 
 
 # Sequential replay -------------------------------------------------------------
