@@ -153,80 +153,39 @@ def parse(data: bytes, skip: int) -> tuple[list[dict], bool]:
     return [n for n in out if n is not None and n.get("end") is not None], complete
 
 
-def _encode(kind: str, value: str, node: dict) -> bytes | None:
+def encode(kind: str, size: int, value: str) -> tuple[bytes, int | None, float | None, str | None] | None:
+    """The bytes that give a leaf of ``size`` bytes a new value, and that value as
+    integer, double or string; None if ``value`` does not convert.
+
+    Doubles and unit floats keep their unit, bools take 'true' or 'false', enums
+    their value id.  Raw, class, alias and reference leaves take nothing."""
     try:
         if kind == "long":
-            v = int(value.strip())
-            if not -(1 << 31) <= v < (1 << 31):
-                return None
-            return struct.pack(">i", v)
+            number = int(value.strip())
+            return (struct.pack(">q" if size == 8 else ">i", number), number, None, None) \
+                if -(1 << 31) <= number < (1 << 31) else None
         if kind in ("double", "unit_float"):
-            return struct.pack(">d", float(value))
-        if kind == "bool":
-            if value not in ("true", "false"):
-                return None
-            return bytes([1 if value == "true" else 0])
+            return struct.pack(">d", float(value)), None, float(value), None
+        if kind == "bool" and value in ("true", "false"):
+            return bytes([value == "true"]), int(value == "true"), None, None
         if kind == "text":
-            s = value + "\0"
-            raw = s.encode("utf-16-be")
-            return struct.pack(">I", len(raw) // 2) + raw
+            return _text(value + "\0"), None, None, value
         if kind == "enum":
-            raw = value.encode("latin-1")
-            return struct.pack(">I", 0) + raw if len(raw) == 4 else struct.pack(">I", len(raw)) + raw
+            return _ident(value), None, None, value
     except (ValueError, UnicodeEncodeError):
-        return None
+        pass
     return None
 
 
-def patch(data: bytes, skip: int, changes: list[tuple[list[str], str | None]]) -> tuple[bytes, list[dict]]:
-    """Apply (path, value) changes to existing leaves.
-
-    Returns the new block bytes (padded to a multiple of 4 when changed) and
-    one result per change: changed flag and the leaf after patching.  Long
-    and comp take integers, doubles and unit floats keep their unit, bools
-    take 'true'/'false', text takes the string and enums their value id.
-    """
-    nodes, _ = parse(data, skip)
-    by_path = {tuple(n["path"]): n for n in nodes}
-    edits, results = [], []
-    for path, value in changes:
-        n = by_path.get(tuple(path))
-        res = {"changed": False, "node": n}
-        if n is not None and value is not None and n["kind"] in ("long", "double", "unit_float", "bool", "text",
-                                                                  "enum"):
-            if n["kind"] == "long" and n["end"] - n["start"] == 8:
-                try:
-                    v = int(value.strip())
-                    enc = struct.pack(">q", v) if -(1 << 31) <= v < (1 << 31) else None
-                except ValueError:
-                    enc = None
-            else:
-                enc = _encode(n["kind"], value, n)
-            if enc is not None:
-                edits.append((n["start"], n["end"], enc))
-                new = dict(n)
-                if n["kind"] == "long":
-                    new["int_val"] = int(value.strip())
-                elif n["kind"] in ("double", "unit_float"):
-                    new["double_val"] = float(value)
-                elif n["kind"] == "bool":
-                    new["int_val"] = 1 if value == "true" else 0
-                else:
-                    new["str_val"] = value
-                res = {"changed": True, "node": new}
-        results.append(res)
-    if not edits:
-        return bytes(data), results
-    out = bytearray()
-    pos = 0
-    for start, end, enc in sorted(edits):
-        if start < pos:
-            continue
-        out += data[pos:start] + enc
-        pos = end
-    out += data[pos:]
-    out += b"\0" * ((-len(out)) % 4)
-    return bytes(out), results
+def splice(data: bytes, pieces: list[tuple[int, int, bytes]]) -> bytes:
+    """A block with new bytes in the given ranges (which do not overlap), padded
+    to a multiple of 4."""
+    out, at = bytearray(), 0
+    for start, end, new in sorted(pieces):
+        out += data[at:start] + new
+        at = end
+    out += data[at:]
+    return bytes(out) + b"\0" * (-len(out) % 4)
 
 
 def _text(value: str) -> bytes:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import FOLDER, NORMAL, display_name, height, width
 from strata.plans import hierarchy
 from strata.plans.scan import DEFAULT_BLOCK_SIZE, blocked_scan
-from strata.sources.corpus import CATALOG, LAYERS, NewVersion, read_table
+from strata.sources.corpus import CATALOG, LAYERS, NewVersion, derived_table, outdated, read_table
 
 _LAYER_COLS = ["doc_id", "layer_idx", "layer_type", "layer_id", "name_unicode", "name_legacy",
                "top", "left", "bottom", "right"]
@@ -132,9 +132,25 @@ def apply_layer_ids(layers: DataFrame, assigned: DataFrame) -> DataFrame:
 # Jobs over a corpus folder ---------------------------------------------------
 
 def asset_catalog_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes the catalog clustered by document, so that a lookup of one
-    document reads few files, and returns it as stored."""
-    return NewVersion(spark, CATALOG, out).write(CATALOG, asset_catalog(read_table(spark, root, LAYERS)))
+    """Writes the catalog and returns it as stored.
+
+    The first one is whole, clustered by document, so that a lookup of one
+    document reads few files.  A corpus version that builds on one with a catalog
+    gets new entries for the documents that changed, and keeps all others."""
+    version, layers = NewVersion(spark, CATALOG, out), read_table(spark, root, LAYERS)
+    changed = outdated(spark, root, CATALOG, LAYERS, ["doc_id"])
+    if changed is None:
+        version.write(CATALOG, asset_catalog(layers))
+    else:
+        changed = version.write("changed_documents", changed)
+        version.change(CATALOG, asset_catalog(layers.join(changed, "doc_id", "left_semi")), gone=changed)
+    version.finish(root)
+    return read_table(spark, version.folder, CATALOG)
+
+
+def current_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog of the corpus, from the stored one as far as that holds."""
+    return derived_table(spark, root, CATALOG, LAYERS, ["doc_id"], asset_catalog)
 
 
 def name_collisions_job(spark: SparkSession, root: str) -> DataFrame:

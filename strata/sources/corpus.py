@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ EDITS = "layer_edits"
 GEOMETRY_EDITS = "text_geometry_edits"
 FILES = "doc_files"
 CATALOG = "asset_catalog"
+LEAVES = "descriptor_leaves"
 
 CORPUS_TABLES = (DOCS, LAYERS, PLANES, TEXTS, BLOCKS, RESOURCES, COMPS)
 
@@ -185,6 +187,32 @@ def keyed(df: DataFrame) -> DataFrame:
     return df.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
 
 
+def outdated(spark: SparkSession, root: str, name: str, source: str, keys: list[str]) -> DataFrame | None:
+    """Of a stored table ``name`` that derives from ``source``: the keys whose source
+    rows changed in later versions.  None if no such table is stored, or none of
+    its rows can be relied on."""
+    found = spark.createDataFrame([], read_table(spark, root, source).select(*keys).schema)
+    while not _find(spark, root, name) and changed_rows(spark, root, name) == (None, None):
+        about = _about(spark, root)
+        if about is None or about["base"] is None or _find(spark, root, source):
+            return None
+        for rows in changed_rows(spark, root, source):
+            found = found if rows is None else found.union(rows.select(*keys))
+        root = about["base"]
+    return found.distinct()
+
+
+def derived_table(spark: SparkSession, root: str, name: str, source: str, keys: list[str],
+                  derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``derive`` makes of the table ``source``.  If it was stored once, only what
+    belongs to rows that changed since is derived anew."""
+    changed, table = outdated(spark, root, name, source, keys), read_table(spark, root, source)
+    if changed is None:
+        return derive(table)
+    new = derive(table.join(changed, keys, "left_semi"))
+    return read_table(spark, root, name).select(*new.columns).join(changed, keys, "left_anti").unionByName(new)
+
+
 class NewVersion:
     """A folder that takes what a job writes: the tables that it changed, and
     its reports.  Without ``out`` it is a new one in shared storage."""

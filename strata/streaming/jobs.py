@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from strata.functions import blend
 from strata.functions.columns import bit_set
 from strata.operators import references
-from strata.operators.catalog import asset_catalog, id_winners
+from strata.operators.catalog import current_catalog, id_winners
 from strata.operators.edits import clamp_byte
 from strata.session import file_system, materialize
 from strata.sources import files
@@ -121,7 +121,7 @@ def reference_check_stream(spark: SparkSession, root: str) -> DataFrame:
     base = stream_root(spark, "reference_check_stream", root)
     layers = read_table(spark, root, LAYERS)
     # the current catalog and id index, written once per run and read by every batch
-    catalog, _ = materialize(asset_catalog(layers).select("doc_id", "dir", "leaf", "layer_idx"), "stream-catalog")
+    catalog, _ = materialize(current_catalog(spark, root).select("doc_id", "dir", "leaf", "layer_idx"), "stream-catalog")
     ids, _ = materialize(id_winners(layers.select("doc_id", "layer_idx", "layer_type", "layer_id")), "stream-ids")
     docs = read_table(spark, root, DOCS).select("doc_id", "doc_name")
     out = os.path.join(base, "status")

@@ -7,9 +7,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import edits, pixel_edits, rasters
-from strata.sources.corpus import (BLOCKS, CORPUS_TABLES, DOCS, EDITS, LAYERS, PLANES, TEXTS, Corpus, NewVersion,
-                                   changed_rows, colocate_corpus_job, has_table, read_table)
+from strata.operators import catalog, descriptors, edits, pixel_edits, rasters, references
+from strata.sources.corpus import (BLOCKS, CORPUS_TABLES, DOCS, EDITS, LAYERS, PLANES, REFS, TEXTS, Corpus,
+                                   NewVersion, changed_rows, colocate_corpus_job, has_table, read_table)
 
 KEYS = ["doc_id", "layer_key"]
 
@@ -100,6 +100,47 @@ def test_unfinished_versions_cannot_be_read(spark, sf001, out):
     assert read_table(spark, out, LAYERS).count() == read_table(spark, sf001, LAYERS).count()
 
 
+def test_catalog_keeps_up_with_edits(spark, sf001, out):
+    catalog.asset_catalog_job(spark, sf001, f"{out}-0")
+    edits.rename_layers_job(spark, f"{out}-0", f"{out}-1")
+    edits.delete_layers_job(spark, f"{out}-1", f"{out}-2")
+    layers = read_table(spark, f"{out}-2", LAYERS)
+    want = catalog.asset_catalog(layers)
+    _same(catalog.current_catalog(spark, f"{out}-2"), want)
+    _same(catalog.asset_catalog_job(spark, f"{out}-2", out), want)
+    edited = read_table(spark, sf001, EDITS).filter("action in ('rename', 'delete')").select("doc_id").distinct()
+    rows, gone = changed_rows(spark, out, "asset_catalog")
+    assert 0 < gone.count() < layers.select("doc_id").distinct().count()
+    assert gone.join(edited, "doc_id", "left_anti").count() == rows.join(edited, "doc_id", "left_anti").count() == 0
+    refs, docs = read_table(spark, sf001, REFS), read_table(spark, sf001, DOCS)
+    _same(references.check_references_job(spark, f"{out}-2"), references.check_references(refs, docs, layers))
+
+
+def test_only_referenced_documents_are_worked_out(spark, sf001):
+    refs, docs, layers = (read_table(spark, sf001, name) for name in (REFS, DOCS, LAYERS))
+    named = docs.join(refs.select(F.lower("uri").alias("uri")), F.col("uri").startswith(
+        F.concat(F.lit("psd://"), "doc_name", F.lit("/"))), "left_semi").select("doc_id")
+    needed = references.needed_layers(refs, docs, layers).select("doc_id").distinct()
+    assert needed.join(named, "doc_id", "left_anti").count() == 0
+    assert 0 < needed.count() < layers.select("doc_id").distinct().count()
+
+
+def test_patches_use_stored_places(spark, sf001, out):
+    """The same blocks come out with and without them, also after other edits."""
+    descriptors.index_descriptors_job(spark, sf001, f"{out}-0")
+    edits.duplicate_layers_job(spark, f"{out}-0", f"{out}-1")
+    blocks, layers = read_table(spark, f"{out}-1", BLOCKS), read_table(spark, f"{out}-1", LAYERS)
+    asked = descriptors.descriptor_leaves(blocks).filter("kind in ('long', 'unit_float')").join(layers, KEYS).select(
+        F.xxhash64("doc_id", "layer_idx", "path").alias("edit_id"), "doc_id", F.lit(1).cast("long").alias("edit_seq"),
+        "layer_idx", F.lit("set_descriptor").alias("action"), "block_key", "path", F.lit("7").alias("value"))
+    root = _corpus_with(spark, f"{out}-1", f"{out}-2", asked)
+    found = descriptors.patch_descriptors_job(spark, root, out)
+    want, rebuilt = descriptors.patch_descriptors(asked, blocks, layers)
+    _same(found, want)
+    _same(changed_rows(spark, out, BLOCKS)[0], rebuilt)
+    assert 0 < rebuilt.count() < blocks.count() and found.filter("ok and not changed").count() == 0
+
+
 RASTERS = {"layers": rasters.layer_rasters_job, "masks": rasters.mask_rasters_job,
            "masked": rasters.masked_rasters_job, "merged": rasters.merged_rasters_job}
 

@@ -1,5 +1,6 @@
 import struct
 
+import pytest
 
 from strata.functions import descriptor
 from strata.operators import descriptors
@@ -54,20 +55,35 @@ def test_cut_short_block_keeps_read_items():
     assert "Scl " in paths and "DrSh/Dstn" in paths and "Lst /1" not in paths
 
 
-def test_patch_changes_only_existing_leaves():
+@pytest.mark.parametrize("indexed", [False, True])
+def test_patch_changes_only_existing_leaves(spark, indexed):
+    from tests_support import corpus_with_blocks
     block = effects_block()
-    new, res = descriptor.patch(block, 8, [(["DrSh", "Opct"], "50"), (["DrSh", "Nm  "], "long name"),
-                                           (["DrSh", "enab"], "maybe"), (["nope"], "1"), (["Lst ", "5"], "1"),
-                                           (["DrSh", "Md  "], "Scrn")])
+    blocks, layers = corpus_with_blocks(spark, block)
+    at = (1, 0, "lfx2")
+    leaves = descriptors.descriptor_leaves(blocks) if indexed else None
+
+    def patch(changes):
+        edits = spark.createDataFrame([(i, *at, i, "set_descriptor", path, value) for i, (path, value) in enumerate(changes)],
+                                      "edit_id long, doc_id long, layer_idx int, block_key string, edit_seq long, "
+                                      "action string, path array<string>, value string")
+        done, rebuilt = descriptors.patch_descriptors(edits, blocks, layers, leaves)
+        found = {tuple(r.path): r for r in done.collect()}
+        assert all(r.ok for r in found.values())
+        return [found[tuple(path)] for path, _ in changes], [bytes(r["data"]) for r in rebuilt.collect()]
+
+    res, (new,) = patch([(["DrSh", "Opct"], "50"), (["DrSh", "Nm  "], "long name"), (["DrSh", "enab"], "maybe"),
+                         (["nope"], "1"), (["Lst ", "5"], "1"), (["DrSh", "Md  "], "Scrn")])
     assert [r["changed"] for r in res] == [True, True, False, False, False, True]
+    assert (res[0].kind, res[0].double_val, res[1].str_val, res[2].kind, res[3].kind) == (
+        "unit_float", 50.0, "long name", "bool", None)
     assert len(new) % 4 == 0 and new[:8] == block[:8]
     by = {"/".join(n["path"]): n for n in descriptor.parse(new, 8)[0]}
     assert by["DrSh/Opct"]["double_val"] == 50.0 and by["DrSh/Opct"]["unit"] == "percent"
     assert by["DrSh/Nm  "]["str_val"] == "long name"
     assert by["DrSh/Md  "]["str_val"] == "Scrn"
     assert len(by) == 10
-    same, res = descriptor.patch(block, 8, [(["nope"], "1")])
-    assert same == block
+    assert patch([(["nope"], "1")])[1] == []
 
 
 def test_spark_jobs(spark):
