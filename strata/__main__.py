@@ -11,11 +11,13 @@ import sys
 from strata.operators import (apply, assets, broken_references, catalog, checks, comps, descriptors, edits, metadata,
                               pixel_edits, rasters, references, text, text_edits, validate)
 from strata.session import build_session
-from strata.sources import files, round_trip, writer
+from strata.sources import corpus, files, round_trip, writer
 from strata.streaming import jobs as streams
 
 JOBS = {
     "round_trip_documents": round_trip.round_trip_documents_job,
+    "save_edited_documents": round_trip.save_edited_documents_job, "colocate_corpus": corpus.colocate_corpus_job,
+    "index_descriptors": descriptors.index_descriptors_job,
     "references_broken_by_edits": broken_references.references_broken_by_edits_job,
     "incoming_assets": assets.incoming_assets_job, "build_asset_bundle": assets.build_asset_bundle_job,
     "translation_units": text.translation_units_job, "draw_list": comps.draw_list_job,
@@ -72,9 +74,9 @@ def main(argv: list[str]) -> int:
     if len(argv) != 3 or argv[0] not in JOBS:
         print(__doc__)
         return 2
-    name, corpus, out = argv
+    name, root, out = argv
     spark = build_session(app_name=f"strata {name}")
-    JOBS[name](spark, corpus).write.parquet(out)
+    JOBS[name](spark, root).write.parquet(out)
     return 0
 
 

@@ -294,12 +294,6 @@ def delete_layers(edits: DataFrame, layers: DataFrame,
     return remaining, outcomes
 
 
-def drop_layers(tables: dict[str, DataFrame], deleted: DataFrame) -> dict[str, DataFrame]:
-    """Remove rows of deleted layers (doc_id, layer_key) from child tables."""
-    keys = deleted.select("doc_id", "layer_key")
-    return {name: df.join(keys, ["doc_id", "layer_key"], "left_anti") for name, df in tables.items()}
-
-
 def duplicate_layers(edits: DataFrame, layers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Insert a copy of a layer directly above it (one edit per document).
 
