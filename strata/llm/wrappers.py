@@ -1,10 +1,12 @@
 """Wrappers: one regular expression per web site that describes its pages.
 
-A page becomes a stream of tags and text slots.  Inference starts from one page
+A page becomes a stream of tags and texts.  Inference starts from one page
 and aligns the next one with what it has so far: what both share stays, a
 stretch that repeats becomes a repeated group, a stretch that one side lacks
-becomes an optional group, and texts are slots.  The result has no alternatives
-("union-free").  It also names the element that holds the article."""
+becomes an optional group.  A text that differs between pages becomes a slot; one
+that all pages of the site show belongs to its template, like a tag, and is never
+part of an article.  The result has no alternatives ("union-free").  It also names
+the element that holds the article."""
 
 from __future__ import annotations
 
@@ -18,7 +20,7 @@ from typing import NamedTuple
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'){0,400}+)>|<[!?/][^<>]*+>|([^<]+|<)", re.S | re.I)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements that run along in a line of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -32,8 +34,14 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
     "disqus footer header menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
+#: Those words that count for elements within a line; others name, say, parts of a program there.
+INLINE_ASIDE = frozenset("ad ads advert advertisement adverts promo share sharing social sponsor sponsored subscribe".split())
+#: Before one of these words they tell how a page is laid out, as in "has-sidebar".
+LAYOUT = frozenset("has no with without".split())
 TEXT = "#"
 LONGEST_GROUP = 12     # tokens in a repeated group, before inner groups are folded
+LONGEST_PAGE = 4000    # tokens of a page that a wrapper is inferred from
+LEAST_PAGES = 4        # pages that must show a text before it counts as template
 
 
 class Page(NamedTuple):
@@ -44,23 +52,37 @@ class Page(NamedTuple):
     aside: list[bool]
 
 
+def _marks(attributes: str) -> list[str]:
+    return [word.lower() for groups in _MARKS.findall(attributes) for word in "".join(groups).split()]
+
+
+def _is_aside(marks: list[str], words: frozenset[str]) -> bool:
+    parts = [re.split(r"[-_]", mark) for mark in marks]
+    return any(part in words for own in parts if own[0] not in LAYOUT for part in own)
+
+
 def _symbol(name: str, attributes: str) -> tuple[str, bool]:
-    marks = [word.lower() for groups in _MARKS.findall(attributes) for word in "".join(groups).split()]
-    aside = name in ASIDE_TAGS or any(part in ASIDE_WORDS for word in marks for part in re.split(r"[-_]", word))
+    marks = _marks(attributes)
+    aside = name in ASIDE_TAGS or name not in ("html", "body") and _is_aside(marks, ASIDE_WORDS)
     return ".".join([name, *marks]), aside
 
 
 def read_page(html: str) -> Page:
-    """Split a page.  White space in a text becomes one space."""
-    page, open_, text = Page([], [], []), [], []
+    """Split a page, in time that grows with its length.  White space in a text
+    becomes one space."""
+    page, text = Page([], [], []), []
+    open_: list[tuple[str, str, bool]] = []     # name, symbol, and whether it lies in an aside
+    names: Counter[str] = Counter()
+    hidden: list[str] = []                      # elements of a line, from one that is an aside on
 
     def flush() -> None:
         whole = " ".join(unescape("".join(text)).split())
         text.clear()
+        hidden.clear()
         if whole:
             page.symbols.append(TEXT)
             page.texts.append(whole)
-            page.aside.append(any(aside for _, _, aside in open_))
+            page.aside.append(bool(open_) and open_[-1][2])
 
     def tag(symbol: str) -> None:
         page.symbols.append(symbol)
@@ -70,52 +92,82 @@ def read_page(html: str) -> Page:
     for found in _TOKEN.finditer(html):
         _, closing, name, attributes, plain = found.groups()
         if plain:
-            text.append(plain)
+            if not hidden:
+                text.append(plain)
         elif name:
             name = name.lower()
             if name in INLINE:
+                if closing:
+                    if name in hidden:
+                        while hidden.pop() != name:
+                            pass
+                elif name != "wbr" and (hidden or attributes and _is_aside(_marks(attributes), INLINE_ASIDE)):
+                    hidden.append(name)
                 continue
             if name == "br":
                 text.append(" ")
                 continue
             flush()
             if closing:
-                if name in LOOSE:
+                if name in LOOSE or not names[name]:
                     continue
-                at = next((i for i in reversed(range(len(open_))) if open_[i][0] == name), None)
-                if at is not None:
-                    tag("/" + open_[at][1])
-                    del open_[at:]
+                while True:
+                    last, symbol, _ = open_.pop()
+                    names[last] -= 1
+                    if last == name:
+                        break
+                tag("/" + symbol)
             else:
                 symbol, aside = _symbol(name, attributes)
                 tag(symbol)
                 if name not in LOOSE and not attributes.rstrip().endswith("/"):
-                    open_.append((name, symbol, aside))
+                    open_.append((name, symbol, aside or bool(open_) and open_[-1][2]))
+                    names[name] += 1
         # Comments, scripts and the like vanish and do not part words.
     flush()
     return page
 
 
+def template_texts(pages: list[Page]) -> set[str]:
+    """Texts that all of some pages show.  Pages that have most of their text in
+    common are copies of each other and show no template."""
+    texts = [{text for text, aside in zip(page.texts, page.aside) if text and not aside} for page in pages]
+    shared = set.intersection(*texts) if len(texts) >= LEAST_PAGES else set()
+    size = sum(map(len, shared))
+    return shared if all(2 * size < sum(map(len, own)) for own in texts) else set()
+
+
+def _tokens(page: Page, template: set[str] | frozenset[str]) -> list[str]:
+    """Tags, slots, and texts of the template."""
+    return [f"={text}" if text in template else symbol for symbol, text in zip(page.symbols, page.texts)]
+
+
 def _name(symbol: str) -> str:
     return symbol.partition(".")[0]
 
 
+_ARTICLES = ("article", "main")
+
+
 def article_element(page: Page) -> str:
     """The name of the elements that hold the article: ``article`` or ``main``
     if the page has text in one.  Otherwise none, and the article is all that is
     no aside."""
-    found: set[str] = set()
     open_: list[str] = []
+    inside, found = Counter(), set()
     for symbol, aside in zip(page.symbols, page.aside):
         if symbol == TEXT:
             if not aside:
-                found.update(open_)
+                found.update(name for name in _ARTICLES if inside[name])
         elif symbol.startswith("/"):
-            while open_ and open_.pop() != _name(symbol[1:]):
-                pass
+            name = None
+            while open_ and name != _name(symbol[1:]):
+                name = open_.pop()
+                inside[name] -= 1
         elif _name(symbol) not in LOOSE:
             open_.append(_name(symbol))
-    return next((name for name in ("article", "main") if name in found), "")
+            inside[open_[-1]] += 1
+    return next((name for name in _ARTICLES if name in found), "")
 
 
 # A node is a tag or slot, or a tuple of a mark ("+" repeated, "?" optional) and nodes.
@@ -173,12 +225,13 @@ def align(wrapper: list, page: list) -> list:
 
 
 class Wrapper(NamedTuple):
-    """The expression over one character per tag, and the name of the article's
-    elements."""
+    """The expression over one character per tag or template text, and the name of
+    the article's elements."""
 
     article: str
     letters: dict[str, str]
     pattern: re.Pattern
+    template: frozenset[str]
 
 
 def _expression(nodes, letters: dict[str, str]) -> str:
@@ -188,7 +241,8 @@ def _expression(nodes, letters: dict[str, str]) -> str:
             letter = letters.setdefault(node, chr(0x4E00 + len(letters)))
             parts.append(letter + "?" if node == TEXT else letter)     # a slot may be empty
         else:
-            parts.append(f"(?:{_expression(node[1:], letters)}){node[0]}")
+            # What a group has matched stays with it: nested groups would try endless splits otherwise.
+            parts.append(f"(?:{_expression(node[1:], letters)}){node[0]}+")
     return "".join(parts)
 
 
@@ -198,11 +252,12 @@ def _holds(node, name: str) -> bool:
 
 def infer(pages: list[str]) -> str:
     """The wrapper of some pages of one site, as text."""
-    read = [page for page in map(read_page, pages) if page.symbols]
+    read = [page for page in map(read_page, pages) if 0 < len(page.symbols) <= LONGEST_PAGE]
+    template = template_texts(read)
     article = Counter(map(article_element, read)).most_common(1)[0][0] if read else ""
     wrapper: list = []
     for page in read:
-        nodes = fold(page.symbols)
+        nodes = fold(_tokens(page, template))
         wrapper = align(wrapper, nodes) if wrapper else nodes
     letters: dict[str, str] = {}
     begin, end = _span([node if isinstance(node, str) else "" for node in wrapper], article)
@@ -219,24 +274,27 @@ def infer(pages: list[str]) -> str:
 def load(text: str) -> Wrapper:
     """The wrapper that ``infer`` described."""
     stored = json.loads(text)
-    return Wrapper(stored["article"], stored["letters"], re.compile(stored["pattern"]))
+    template = frozenset(symbol[1:] for symbol in stored["letters"] if symbol.startswith("="))
+    return Wrapper(stored["article"], stored["letters"], re.compile(stored["pattern"]), template)
 
 
 def extract(html: str, wrapper: Wrapper) -> str:
-    """The article's text, from its first element to the end of its last.  A page
-    that the expression does not describe is cut at these elements alone; one
-    without them gives all that is no aside."""
+    """The article's text, from its first element to the end of its last, without
+    texts of the site's template.  A page that the expression does not describe is
+    cut at these elements alone; one without them gives all that is no aside."""
     page = read_page(html)
     if not page.symbols:
         return ""
-    found = wrapper.pattern.fullmatch("".join(wrapper.letters.get(symbol, "\0") for symbol in page.symbols))
+    tokens = _tokens(page, wrapper.template)
+    found = wrapper.pattern.fullmatch("".join(wrapper.letters.get(token, "\0") for token in tokens))
     if found and "article" in found.groupdict():
         begin, end = found.span("article")
     else:
         begin, end = _span(page.symbols, article_element(page))
         if begin == end:
             begin, end = 0, len(page.symbols)
-    return " ".join(text for text, aside in zip(page.texts[begin:end], page.aside[begin:end]) if text and not aside)
+    return " ".join(text for token, text, aside in zip(tokens[begin:end], page.texts[begin:end], page.aside[begin:end])
+                    if token == TEXT and not aside)
 
 
 def _span(symbols: list[str], name: str) -> tuple[int, int]:

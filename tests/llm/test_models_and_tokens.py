@@ -1,6 +1,8 @@
 """Token files, packing, search, models and page extraction on small tables
 made up for the tests."""
 
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -187,3 +189,32 @@ def test_articles_in_several_elements(body, want):
     other = "<html><body><nav>Home</nav><article><p>c</p></article></body></html>"
     for sample in ([page], [page, other], [other, page], [other], []):
         assert extract(page, load(infer(sample))) == want
+
+
+@pytest.mark.parametrize("body, want", [
+    ("<body class='has-sidebar page-no-ads'><div class='with-menu'><p>a</p></div>", "a"),
+    ("<body id=header><p>a <span class='advert'>BUY <b>now</b></span> b</p><p>c<a class='share-button'>Share</a></p>", "a b c"),
+    ("<body><p>a <span class='ad'>BUY</p><p>b <code class='comment'>x</code></p>", "a b x"),
+    ("<body><div class='page-header'>no</div><div class='comment-list'><p>no</p></div><p>a</p>", "a")])
+def test_layout_words_and_elements_within_a_line(body, want):
+    assert extract(f"<html>{body}</body></html>", load(infer([]))) == want
+
+
+def test_template_texts_are_left_out():
+    # Made-up pages: a notice without any telling name stands on all of them.
+    def page(i):
+        return (f"<html><body><div class='x'><h1>Title {i}</h1><p>We changed our terms.</p><p>{f'story {i} ' * 9}</p>"
+                "<p>Yes.</p></div></body></html>")
+    pages = [page(i) for i in range(6)]
+    wrapper = load(infer(pages))
+    assert extract(page(9), wrapper) == "Title 9 " + " ".join(["story 9"] * 9)
+    assert "terms" in extract(page(9), load(infer(pages[:3])))       # too few pages to tell
+    assert "terms" in extract(page(1), load(infer([page(1)] * 6)))   # copies of one page
+
+
+def test_malformed_pages_take_linear_time():
+    start = time.process_time()
+    for piece in ("<a ", "<div>", "<div>x", "</", "<!", "<p '\"", "<section></div>", "<div>x</section>", "<b class=ad>", "<ul><li>x"):
+        page = "<html><body><p>ok</p>" + piece * 40_000
+        assert extract(page, load(infer([page, "<html><body><p>x</p></body></html>"]))).startswith("ok")
+    assert time.process_time() - start < 60
