@@ -24,7 +24,7 @@ from .boosted_trees import Trees, fit
 from .line_dedup import split_lines
 from .words import SPACES, alphabet, buffer, byte_hashes, complete, mix, range_hashes, split_words, text_slices
 
-LABELLED = 50_000     # documents that the trees are fitted on, at most
+LABELLED = 20_000     # documents that the trees are fitted on, about
 LEAST = 0.5           # chance of being good that a document needs
 WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
@@ -111,11 +111,14 @@ def base_failed() -> F.Column:
 
 
 def fit_trees(counts: DataFrame, labels: DataFrame, limit: int = LABELLED) -> Trees:
-    """Trees that tell ``quality`` 1 from 0, from up to ``limit`` labelled documents
-    that keep to the fixed limits."""
+    """Trees that tell ``quality`` 1 from 0, from about ``limit`` labelled documents
+    that keep to the fixed limits, or all if there are fewer."""
     known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    rows = (counts.where(~base_failed()).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *counts.columns, "quality")
-            .limit(limit).toPandas())
+    rows = counts.where(~base_failed()).join(known, "doc_id")
+    total = rows.count()
+    if total > limit:
+        rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (limit << 30) // total)
+    rows = rows.toPandas()
     return fit(ratios({name: rows[name].to_numpy() for name in COUNTS}), rows["quality"].to_numpy(dtype=np.float64),
                list(DIRECTIONS.values()))
 
