@@ -40,7 +40,7 @@ CORPUS_TABLES = (DOCS, LAYERS, PLANES, TEXTS, BLOCKS, RESOURCES, COMPS)
 # What tells the rows of a table apart.
 LAYER_KEY = ["doc_id", "layer_key"]
 ROW_KEYS = {DOCS: ["doc_id"], LAYERS: LAYER_KEY, PLANES: [*LAYER_KEY, "channel_id"], TEXTS: LAYER_KEY,
-            BLOCKS: [*LAYER_KEY, "block_seq"], CATALOG: ["doc_id", "dir", "leaf"]}
+            BLOCKS: [*LAYER_KEY, "block_seq"], CATALOG: ["doc_id", "dir", "leaf"], REFS: ["ref_id"]}
 
 ABOUT = "about"          # one row beside the tables: the ``base`` of a version, the ``buckets`` of co-located tables
 CHANGES = "changes"      # folder of a version's changed rows
