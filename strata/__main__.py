@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 
-from strata.operators import (apply, assets, broken_references, catalog, checks, comps, descriptors, edits, metadata,
+from strata.operators import (apply, assets, broken_references, captions, catalog, checks, comps, descriptors, edits, metadata,
                               pins, pixel_edits, rasters, references, text, text_edits, validate)
 from strata.session import build_session
 from strata.sources import corpus, files, round_trip, writer
@@ -17,7 +17,7 @@ from strata.streaming import jobs as streams
 JOBS = {
     "round_trip_documents": round_trip.round_trip_documents_job,
     "save_edited_documents": round_trip.save_edited_documents_job, "colocate_corpus": corpus.colocate_corpus_job,
-    "pin_references": pins.pin_references_job, "index_descriptors": descriptors.index_descriptors_job,
+    "unify_captions": captions.unify_captions_job, "pin_references": pins.pin_references_job, "index_descriptors": descriptors.index_descriptors_job,
     "references_broken_by_edits": broken_references.references_broken_by_edits_job,
     "incoming_assets": assets.incoming_assets_job, "build_asset_bundle": assets.build_asset_bundle_job,
     "translation_units": text.translation_units_job, "draw_list": comps.draw_list_job,
