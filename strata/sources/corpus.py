@@ -11,6 +11,7 @@ its size grows with the edits and not with the corpus.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
 from collections.abc import Callable
@@ -42,7 +43,7 @@ LAYER_KEY = ["doc_id", "layer_key"]
 ROW_KEYS = {DOCS: ["doc_id"], LAYERS: LAYER_KEY, PLANES: [*LAYER_KEY, "channel_id"], TEXTS: LAYER_KEY,
             BLOCKS: [*LAYER_KEY, "block_seq"], CATALOG: ["doc_id", "dir", "leaf"], REFS: ["ref_id"]}
 
-ABOUT = "about"          # one row beside the tables: the ``base`` of a version, the ``buckets`` of co-located tables
+ABOUT = "about.json"     # file beside the tables: the ``base`` of a version, the ``buckets`` of co-located tables
 CHANGES = "changes"      # folder of a version's changed rows
 
 
@@ -59,9 +60,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return store.exists(found)
 
 
-def _about(spark: SparkSession, root: str):
-    path = os.path.join(root, ABOUT)
-    return spark.read.parquet(path).first() if _exists(spark, path) else None
+def _about(spark: SparkSession, root: str) -> dict | None:
+    store, path = file_system(spark, os.path.join(root, ABOUT))
+    if not store.exists(path):
+        return None
+    stream = store.open(path)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def _find(spark: SparkSession, root: str, name: str) -> str | None:
@@ -254,8 +261,12 @@ class NewVersion:
 
 
 def write_about(spark: SparkSession, folder: str, base: str | None = None, buckets: int | None = None) -> None:
-    spark.createDataFrame([(base, buckets)], "base string, buckets int").coalesce(1).write.parquet(
-        os.path.join(folder, ABOUT))
+    store, path = file_system(spark, os.path.join(folder, ABOUT))
+    stream = store.create(path, False)
+    try:
+        stream.write(json.dumps({"base": base, "buckets": buckets}).encode())
+    finally:
+        stream.close()
 
 
 def with_digest(planes: DataFrame) -> DataFrame:
