@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import sys
 
-from strata.operators import (apply, assets, broken_references, captions, catalog, checks, comps, descriptors, edits, metadata,
-                              pins, pixel_edits, rasters, references, text, text_edits, validate)
+from strata.operators import (apply, assets, broken_references, captions, catalog, checks, comps, descriptors, edits,
+                              merged_images, metadata, pins, pixel_edits, rasters, references, text, text_edits, validate)
 from strata.session import build_session
 from strata.sources import corpus, files, round_trip, writer
 from strata.streaming import jobs as streams
 
 JOBS = {
+    "refresh_merged_images": merged_images.refresh_merged_images_job,
     "round_trip_documents": round_trip.round_trip_documents_job,
     "save_edited_documents": round_trip.save_edited_documents_job, "colocate_corpus": corpus.colocate_corpus_job,
     "unify_captions": captions.unify_captions_job, "pin_references": pins.pin_references_job, "index_descriptors": descriptors.index_descriptors_job,
