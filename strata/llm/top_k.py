@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.session import materialize
+
 K = 5
 SCALE = 256
 QUERIES = 20_000       # queries that tasks hold at a time
@@ -95,18 +97,22 @@ def _search(queries, k: int, scale: int):
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = K, scale: int = SCALE, at_once: int = QUERIES) -> DataFrame:
     """The ``k`` best other vectors for each query: ``query_id``, ``rank`` from
     1, ``vec_id``, ``score``; ties go to the smaller id.  Both tables hold
-    ``vec_id`` and ``embedding``."""
-    vectors, queries = vectors.select("vec_id", "embedding"), queries.select("vec_id", "embedding")
-    blocks, found = max(1, -(-queries.count() // at_once)), None
+    ``vec_id`` and ``embedding``.  A query that is given twice is answered once; of
+    different vectors under one id, the largest asks."""
+    spark, vectors = vectors.sparkSession, vectors.select("vec_id", "embedding")
+    queries = queries.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    blocks, written = max(1, -(-queries.count() // at_once)), []
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     for block in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        held = {size: part for size, part in whole_vectors(rows["vec_id"], rows["embedding"], scale).items() if size}
-        part = vectors.mapInArrow(_search(vectors.sparkSession.sparkContext.broadcast(held), k, scale),
-                                  "query_id long, vec_id long, score long")
-        found = part if found is None else found.union(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+        held = spark.sparkContext.broadcast(
+            {size: part for size, part in whole_vectors(rows["vec_id"], rows["embedding"], scale).items() if size})
+        found = vectors.mapInArrow(_search(held, k, scale), "query_id long, vec_id long, score long")
+        best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        # written before the next block starts, so that the driver and the tasks hold one block of queries
+        written.append(materialize(best.select("query_id", "rank", "vec_id", "score"), "best-vectors")[1])
+        held.destroy()
+    return spark.read.parquet(*written)
 
 
 def top_k_report(spark: SparkSession, folder: str) -> DataFrame:

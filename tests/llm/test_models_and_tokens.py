@@ -76,9 +76,11 @@ def test_top_k(spark):
     for i in [*range(0, 300, 30), 905]:
         best = sorted((-int(whole[i] @ v), j) for j, v in whole.items() if j != i)[:5]
         want |= {(i, rank + 1, j, -score) for rank, (score, j) in enumerate(best)}
+    queries = table.where("vec_id % 30 = 0 or vec_id = 905")
     for at_once in (100, 2):
-        got = top_k(table, table.where("vec_id % 30 = 0 or vec_id = 905"), at_once=at_once).where("query_id not in (903)")
-        assert {tuple(r) for r in got.collect()} == want
+        got = top_k(table, queries.union(queries), at_once=at_once).where("query_id not in (903)").collect()
+        assert {tuple(r) for r in got} == want and len(got) == len(want)
+    assert top_k(table.limit(0), table.limit(0)).count() == 0
 
 
 def test_quality_on_labelled_documents(spark, sf001):
