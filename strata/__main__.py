@@ -10,12 +10,13 @@ import sys
 
 from strata.operators import (apply, assets, broken_references, captions, catalog, checks, comps, descriptors, edits,
                               merged_images, metadata, pins, pixel_edits, rasters, references, text, text_edits, validate,
-                              versions)
+                              variants, versions)
 from strata.session import build_session
 from strata.sources import corpus, files, round_trip, writer
 from strata.streaming import jobs as streams
 
 JOBS = {
+    "variant_documents": variants.variant_documents_job,
     "version_changes": versions.version_changes_job,
     "refresh_merged_images": merged_images.refresh_merged_images_job,
     "round_trip_documents": round_trip.round_trip_documents_job,

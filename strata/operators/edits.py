@@ -417,8 +417,9 @@ def add_layers(edits: DataFrame, docs: DataFrame, layers: DataFrame) -> tuple[Da
     return result, accepted, outcomes
 
 
-def new_layer_rows(accepted: DataFrame, layers_schema_df: DataFrame) -> DataFrame:
-    """doc_layers rows for layers added by ``add_layers``."""
+def new_layer_rows(accepted: DataFrame, layers_schema_df: DataFrame, **given: Column) -> DataFrame:
+    """doc_layers rows for layers added by ``add_layers``; ``given`` columns replace
+    the look of a new layer."""
     cols = {
         "doc_id": F.col("doc_id"), "layer_key": F.col("layer_key").cast("int"),
         "layer_idx": F.col("new_idx").cast("int"), "layer_id": F.lit(-1), "layer_type": F.lit(0),
@@ -427,7 +428,7 @@ def new_layer_rows(accepted: DataFrame, layers_schema_df: DataFrame) -> DataFram
         "right": F.col("left") + F.col("width"), "opacity": F.lit(255), "fill_opacity": F.lit(255),
         "clipping": F.lit(0), "flags": F.lit(0), "blend_key": F.lit("norm"),
         "channel_ids": F.array(F.lit(-1), F.lit(0), F.lit(1), F.lit(2)),
-    }
+    } | given
     schema = layers_schema_df.schema
     return accepted.select(*[
         (cols[f.name] if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
