@@ -1,11 +1,10 @@
 """Cut passages that an earlier document already holds.
 
 A repeat is a run of ``window`` or more words that also stands in a document
-with a smaller id.  Seed and extend: every window elects an anchor, the
-smallest hash among its short word groups, so equal windows elect equal
-anchors.  Documents first meet on these few anchors; only around shared ones
-are matches extended to whole windows, and joined windows make up the maximal
-repeats that are cut.
+with a smaller id.  Every window elects an anchor, the smallest hash among its
+short word groups, so equal windows elect equal anchors.  Documents first meet
+on these few anchors.  The windows around shared ones are then compared by their
+hashes, and equal windows that overlap join to the maximal repeats that are cut.
 
 Within a batch the earliest holder of an anchor or window speaks for all, so
 a passage found in any share of the documents sends one row per batch.
@@ -68,7 +67,7 @@ def _anchors(window: int):
 
 
 def _extend(seeds, window: int):
-    """Windows around shared anchors.  Those that an earlier document of the
+    """Hashes of the windows around shared anchors.  Those that an earlier document of the
     batch holds are settled; the rest ask the other batches, packed by anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
