@@ -5,7 +5,9 @@ The join works on parity sketches.  Every shingle is hashed to one part of a
 document's sketch and XORed into it, so sketches differ in no more parts than
 the sets differ in shingles.  Linked sets of one size band differ in few
 shingles, so by the pigeonhole principle some part of their sketches is equal:
-documents that share a part are candidates.
+documents that share a part meet.  Unrelated documents meet as well, the more of
+them the larger the corpus.  Short outlines of the sets tell most of these apart, and
+what is left are candidates.
 
 A part with fewer than two shingles says little and is not used.  That is safe
 while a document has few of them; one that has too many adds another sketch
@@ -32,6 +34,7 @@ from strata.session import materialize
 
 from .components import connected_components, stars
 from .filters import key_filter
+from .outlines import close_sets, outlines
 from .words import SPACES, alphabet, mix, pack, range_hashes, signed, split_words, text_slices, unsigned
 
 SHINGLE = 4
@@ -124,53 +127,54 @@ def sketch_parts(sets: Sets, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([none, *keys]), np.concatenate([none, *nodes])
 
 
-def _meet(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One node for each key, and the components that equal keys make."""
-    order = np.argsort(key)
-    key, node = key[order], node[order]
-    new = np.ones(len(key), dtype=bool)
-    new[1:] = key[1:] != key[:-1]
-    head = node[new][np.cumsum(new) - 1]
-    edge = head != node
-    return key[new], node[new], *stars(node[edge], head[edge])
-
-
 def _describe(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             sets = Sets(batch.column(1), shingle)
             node = pa.array(sets.node.view(np.int64), mask=sets.size == 0)
-            yield pa.record_batch([batch.column(0), pa.array(sets.size), node], names=["doc_id", "n_shingles", "node"])
+            yield pa.record_batch([batch.column(0), pa.array(sets.size), node, outlines(sets.values, sets.first)],
+                                  names=["doc_id", "n_shingles", "node", "outline"])
     return run
 
 
 def _sketch(shingle: int, share: int):
-    """Parts to compare with other batches (``root`` is null), and links among
-    this batch's own documents."""
+    """Parts to compare, each once for equal sets of a batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(share)
         for batch in text_slices(batches, "text"):
-            key, node, a, b = _meet(*sketch_parts(Sets(batch.column(0), shingle), bands))
-            yield pa.record_batch([signed(np.concatenate([key, a])), signed(np.concatenate([node, a])),
-                                   pa.concat_arrays([pa.nulls(len(key), pa.int64()), signed(b)])],
-                                  names=["key", "node", "root"])
+            key, node = sketch_parts(Sets(batch.column(0), shingle), bands)
+            _, at = np.unique(key + mix(node), return_index=True)
+            yield pa.record_batch([signed(key[at]), signed(node[at])], names=["key", "node"])
     return run
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between all documents of this partition that share a part."""
-    key, node, a, b = [], [], [], []
-    for batch in batches:
-        part = np.asarray(batch.column(2).is_null())
-        nodes = unsigned(batch.column(1))
-        key.append(unsigned(batch.column(0))[part])
-        node.append(nodes[part])
-        a.append(nodes[~part])
-        b.append(unsigned(batch.column(2).fill_null(0))[~part])
-    if key:
-        _, _, x, y = _meet(np.concatenate(key), np.concatenate(node))
-        x, y = stars(np.concatenate([x, *a]), np.concatenate([y, *b]))
-        yield pa.record_batch([signed(x), signed(y)], names=["a", "b"])
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of this partition that share a part.  Those that share several
+    are one group."""
+    columns = [(unsigned(batch.column(0)), unsigned(batch.column(1))) for batch in batches]
+    if not columns:
+        return
+    key, node = (np.concatenate(parts) for parts in zip(*columns))
+    del columns
+    order = np.argsort(key)
+    key, node = key[order], node[order]
+    again, shared = key[1:] == key[:-1], np.zeros(len(key), dtype=bool)
+    shared[1:] |= again
+    shared[:-1] |= again
+    key, node = key[shared], node[shared]
+    order = np.lexsort((node, key))
+    key, node = key[order], node[order]
+    new = np.ones(len(key), dtype=bool)
+    new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
+    key, node = key[new], node[new]
+    if len(key):
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        count = np.diff(np.append(first, len(key)))
+        group, at = np.unique(np.add.reduceat(mix(node), first), return_index=True)
+        group, at = group[count[at] > 1], at[count[at] > 1]
+        count, first = count[at], first[at]
+        own = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        yield pa.record_batch([signed(np.repeat(group, count)), signed(node[own])], names=["group", "node"])
 
 
 def _sets(members, shingle: int):
@@ -277,13 +281,17 @@ def near_duplicates(documents: DataFrame, share: int = SHARE, shingle: int = SHI
     links lead to, for every document."""
     documents = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     texts = documents.select("text")
-    described, _ = materialize(documents.mapInArrow(_describe(shingle), "doc_id long, n_shingles long, node long"),
-                               "shingle-sets")
+    described, _ = materialize(documents.mapInArrow(_describe(shingle),
+                                                    "doc_id long, n_shingles long, node long, outline binary"), "shingle-sets")
     nodes = described.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("low"), F.max("n_shingles").alias("size"))
 
-    candidates, _ = materialize(texts.mapInArrow(_sketch(shingle, share), "key long, node long, root long")
-                                .repartition("key").mapInArrow(_candidates, "a long, b long"), "candidates")
+    groups = (texts.mapInArrow(_sketch(shingle, share), "key long, node long").repartition("key")
+              .mapInArrow(_groups, "group long, node long").distinct())
+    outlined = described.where("node is not null").select("node", "n_shingles", "outline").dropDuplicates(["node"])
+    candidates, _ = materialize(groups.join(outlined, "node").select("group", "node", "n_shingles", "outline")
+                                .repartition("group").sortWithinPartitions("group")
+                                .mapInArrow(close_sets(share), "a long, b long"), "candidates")
     families, _ = materialize(connected_components(candidates).join(nodes, "node")
                               .select("node", "size", F.col("component").alias("family")), "families")
 

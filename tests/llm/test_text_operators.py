@@ -11,6 +11,7 @@ import pytest
 from strata.llm.decontamination import find_benchmark
 from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.near_duplicates import linked, near_duplicates
+from strata.llm.outlines import close_pairs, outlines
 from strata.llm.substring_dedup import cut_repeats
 
 SCHEMA = "doc_id long, text string, key long, n_words long"     # the last two clash with inner names
@@ -64,6 +65,17 @@ def test_near_duplicates(documents, texts, share, shingle):
     assert len(set(label.values())) < len(texts) - 30
 
 
+def test_outlines_tell_unrelated_sets_apart_and_keep_all_links():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    # a chain in which neighbours share half of their members, and a near copy of each set
+    sets = [base[i * 50:i * 50 + size] for i in range(40) for size in (100, 90)]
+    size = np.array([len(s) for s in sets])
+    a, b = close_pairs(np.zeros(len(sets), dtype=np.uint64), size,
+                       outlines(np.concatenate(sets), np.concatenate([[0], np.cumsum(size)])), 80)
+    assert set(zip(a.tolist(), b.tolist())) == {(i, i + 1) for i in range(0, len(sets), 2)}
+
+
 def test_cut_repeats(documents, texts):
     words = {i: (t or "").encode().split() for i, t in texts.items()}
     first = {}
